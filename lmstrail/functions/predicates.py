@@ -62,7 +62,7 @@ def url_mentions_assignment(url: Column | str, assignment_id: Column | str, stri
     if not strict:
         return loose
     pattern = F.concat(F.lit(ASSIGNMENT_URL_MARK), id_c.cast("string"), F.lit("(?![0-9])"))
-    return F.when(loose, _false_if_null(url_c.rlike(pattern))).otherwise(F.lit(False))
+    return F.when(loose, _false_if_null(F.regexp_like(url_c, pattern))).otherwise(F.lit(False))
 
 
 def refers_to_assignment(
