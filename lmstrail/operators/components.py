@@ -6,8 +6,8 @@ addresses). Each round sends every left node's label to its right values
 decrease, and the loop stops when a round changes nothing, after at most the
 graph's diameter in rounds. Both steps are grouped aggregations with partial
 aggregation, so a right value shared by a huge share of nodes is combined
-map-side instead of being gathered in one place. Labels are checkpointed to
-the shared checkpoint folder every round to keep lineage short and to survive
+map-side instead of being gathered in one place. Labels are written to the
+shared checkpoint folder every round to keep lineage short and to survive
 lost executors.
 """
 
@@ -16,23 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lmstrail.session import checkpoint_root
+from lmstrail.session import materialize
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
     """(left, cluster_id, size): cluster_id is the smallest left id of the
     node's component and size the number of left nodes in it."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
+    edges = materialize(
+        edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(), "edges"
+    )
+    labels = materialize(edges.select(left).distinct().withColumn("label", F.col(left)), "labels")
     for _ in range(max_rounds):
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
         proposed = edges.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("proposed"))
-        updated = (
-            labels.join(proposed, left, "left")
-            .select(left, F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                    (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        updated = materialize(
+            labels.join(proposed, left, "left").select(
+                left,
+                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+                F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_changed"),
+            ),
+            "labels",
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -46,21 +46,25 @@ def cache_misses(ips: DataFrame, cache: DataFrame) -> DataFrame:
 
 def normalize_primary(responses: DataFrame) -> DataFrame:
     """Primary responses as (ip, accepted, country, region, city, isp)."""
-    rows = responses.where(F.col("provider") == G.PRIMARY)
-    accepted = G.primary_accepted("status", "body")
-    loc = G.location_struct(accepted, G.primary_fields("body"))
-    return rows.select("ip", accepted.alias("accepted"), loc.alias("loc")).select(
-        "ip", "accepted", *[F.col(f"loc.{f}").alias(f) for f in GEO_FIELDS]
+    rows = responses.where(F.col("provider") == G.PRIMARY).select(
+        "ip", G.primary_accepted("status", "body").alias("accepted"), F.from_json("body", G.PRIMARY_BODY).alias("j")
     )
+    fields = [F.col("j.country"), F.col("j.region"), F.col("j.city"), F.col("j.org")]
+    return rows.select("ip", "accepted", *[F.when(F.col("accepted"), f).alias(n) for f, n in zip(fields, GEO_FIELDS)])
 
 
 def normalize_fallback(responses: DataFrame) -> DataFrame:
     """Fallback responses as (ip, accepted, country, region, city, isp)."""
-    rows = responses.where(F.col("provider") == G.FALLBACK)
-    accepted = G.fallback_accepted("status", "body")
-    loc = G.location_struct(accepted, G.fallback_fields("body"))
-    return rows.select("ip", accepted.alias("accepted"), loc.alias("loc")).select(
-        "ip", "accepted", *[F.col(f"loc.{f}").alias(f) for f in GEO_FIELDS]
+    parsed = responses.where(F.col("provider") == G.FALLBACK).select(
+        "ip", "status", G.is_json_object("body").alias("is_object"), F.from_json("body", G.FALLBACK_BODY).alias("j")
+    )
+    accepted = F.coalesce(
+        (F.col("status") == 200) & F.col("is_object") & (F.col("j.success") == F.lit(True)), F.lit(False)
+    )
+    isp = F.coalesce(F.nullif(F.col("j.connection.isp"), F.lit("")), F.col("j.connection.org"))
+    fields = [F.col("j.country_code"), F.col("j.region"), F.col("j.city"), isp]
+    return parsed.withColumn("accepted", accepted).select(
+        "ip", "accepted", *[F.when(F.col("accepted"), f).alias(n) for f, n in zip(fields, GEO_FIELDS)]
     )
 
 

@@ -48,6 +48,18 @@ def validate_requests(requests: DataFrame, zone: str = times.DEFAULT_ZONE) -> Da
     ).withColumn("valid", F.col("error").isNull())
 
 
+def validated_requests(requests: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """:func:`validate_requests`, checkpointed to the shared checkpoint folder.
+
+    The request table is small and feeds several consumers (scoping, time
+    bounds, report titles); checkpointing parses the bounds once and keeps
+    the large parsing expression out of every downstream filter and join.
+    """
+    from lmstrail.session import materialize
+
+    return materialize(validate_requests(requests, zone), "requests")
+
+
 def strict_check(validated: DataFrame) -> DataFrame:
     """Fail the job on the first invalid request instead of skipping it."""
     return validated.withColumn(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lmstrail.functions import times
 from lmstrail.operators import context, geo, matching, scope
 from lmstrail.sources.schemas import SUBMISSION_COLUMNS
+from lmstrail.session import materialize
 from lmstrail.sources.tables import LmsTables
 
 TIMESTAMP_COLUMNS = ["timestamp_est", "graded_at", "log_time"]
@@ -60,12 +61,15 @@ def forensic_rows(
     collapse_fanout: bool = False,
 ) -> DataFrame:
     """Per-request submission rows with their match, all times still UTC."""
-    validated = scope.validate_requests(tables.requests, zone)
+    validated = scope.validated_requests(tables.requests, zone)
     subs = scoped_submissions(tables, validated)
     placed = context.course_context(subs, tables.assignments, tables.courses)
+    # Scoped to the requests' subjects, so small; it feeds both the match keys
+    # and the join-back, so it is checkpointed rather than computed twice.
     placed = placed.join(
         context.active_student_enrollments(tables.enrollments), ["user_id", "course_id"], "inner"
     )
+    placed = materialize(placed, "placed_submissions")
     keys = matching.submission_keys(placed)
     logs = subject_logs(tables, validated, placed, tolerance_s)
     matches = matching.best_match(keys, logs, tolerance_s=tolerance_s, strict_url=strict_url)
@@ -107,23 +111,40 @@ def localize(frame: DataFrame, columns: list[str], zone: str = times.DEFAULT_ZON
     return frame.withColumns({c: times.to_local(c, zone) for c in columns if c in frame.columns})
 
 
-def finish_submissions(projected: DataFrame, locations: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
-    """Add location after ``ip_at_submit``, localize, order per request."""
+def located_submissions(projected: DataFrame, locations: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Add location after ``ip_at_submit`` and local times; keeps ``_utc``."""
     placed = geo.place_geo_columns(projected.withColumn("_utc", F.col("timestamp_est")), locations)
-    local = localize(placed, TIMESTAMP_COLUMNS, zone)
-    return local.orderBy(F.col("request_id"), F.col("_utc").asc_nulls_last()).drop("_utc")
+    return localize(placed, TIMESTAMP_COLUMNS, zone)
 
 
-def build_submission_forensics(
+def forensic_result(
     tables: LmsTables,
     zone: str = times.DEFAULT_ZONE,
     tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
     strict_url: bool = False,
     collapse_fanout: bool = False,
 ) -> DataFrame:
+    """The finished forensic rows, unordered, with the UTC time as ``_utc``."""
     projected = project_submissions(forensic_rows(tables, zone, tolerance_s, strict_url, collapse_fanout))
+    projected = materialize(projected, "forensic_rows")
     locations = geo.lookup(geo.ips_to_locate(projected, "ip_at_submit"), tables.geo_cache, tables.geo_responses)
-    return finish_submissions(projected, locations, zone)
+    return located_submissions(projected, locations, zone)
+
+
+def build_submission_forensics(
+    tables: LmsTables,
+    zone: str = times.DEFAULT_ZONE,
+    tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
+    strict_url: bool = False,
+    collapse_fanout: bool = False,
+) -> DataFrame:
+    """Forensic rows in UTC submission order per request.
+
+    The order is a range-partitioned sort on (request_id, UTC time), so one
+    huge request is spread over many partitions instead of one.
+    """
+    result = forensic_result(tables, zone, tolerance_s, strict_url, collapse_fanout)
+    return result.orderBy(F.col("request_id"), F.col("_utc").asc_nulls_last()).drop("_utc")
 
 
 SUBMISSION_RESULT_COLUMNS = ["request_id"] + SUBMISSION_COLUMNS[:11] + ["country", "region", "city", "isp"] + SUBMISSION_COLUMNS[11:]

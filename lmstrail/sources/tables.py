@@ -93,6 +93,9 @@ class LmsTables:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str) -> "LmsTables":
+        # Zone-free timestamps are compared and subtracted through the session
+        # zone; UTC makes every instant exact, including across DST changes.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         return cls(spark, root.rstrip("/"))
 
     def path(self, relation: str) -> str:
