@@ -50,7 +50,8 @@ def count_in_ranges(
     return (
         ranges.join(s, ranges[start] == s["_s"], "inner")
         .join(e, ranges[end] == e["_e"], "inner")
-        .select(key, (F.col("_pe") - F.col("_ps")).alias(out))
+        # a range ending before it starts (a spring-gap request) holds nothing
+        .select(key, F.greatest(F.col("_pe") - F.col("_ps"), F.lit(0)).alias(out))
     )
 
 
