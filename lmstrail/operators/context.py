@@ -73,9 +73,9 @@ def join_log_dimensions(logs: DataFrame, tables) -> DataFrame:
     """
     out = logs
     for id_col, relation, label, name in DIMENSIONS:
-        dim = tables.table(relation).select(F.col("id").alias(f"_{name}_id"), F.col(label).alias(name))
+        dim = tables.dimension(relation).select(F.col("id").alias(f"_{name}_id"), F.col(label).alias(name))
         out = out.join(dim, out[id_col] == dim[f"_{name}_id"], "left").drop(f"_{name}_id")
-    courses = tables.courses.select(
+    courses = tables.dimension("courses").select(
         F.col("id").alias("_course_key"), F.col("sis_source_id").alias("course_sis_id"), F.col("name").alias("course_name")
     )
     return out.join(courses, out["course_id"] == courses["_course_key"], "left").drop("_course_key")

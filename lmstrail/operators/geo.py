@@ -68,10 +68,18 @@ def normalize_fallback(responses: DataFrame) -> DataFrame:
     )
 
 
-def resolve_from_responses(ips: DataFrame, responses: DataFrame) -> DataFrame:
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def resolve_from_responses(ips: DataFrame, responses: DataFrame, small: bool = False) -> DataFrame:
     """One record per IP of ``ips``: whole primary record if accepted, else
-    whole fallback record if accepted, else all null with provider null."""
-    wanted = responses.join(ips.select("ip").distinct(), "ip", "left_semi")
+    whole fallback record if accepted, else all null with provider null.
+
+    ``small`` says the IP list is known to be small; it is then broadcast so
+    the response table is filtered in place rather than shuffled.
+    """
+    wanted = responses.join(_maybe_broadcast(ips.select("ip").distinct(), small), "ip", "left_semi")
     p = normalize_primary(wanted).select(
         "ip", F.col("accepted").alias("p_ok"), *[F.col(f).alias(f"p_{f}") for f in GEO_FIELDS]
     )
@@ -96,17 +104,23 @@ def provider_fallback(responses: DataFrame) -> DataFrame:
     return resolve_from_responses(responses.select("ip").distinct(), responses)
 
 
-def lookup(ips: DataFrame, cache: DataFrame, responses: DataFrame, retry_failed: bool = False) -> DataFrame:
+def lookup(
+    ips: DataFrame, cache: DataFrame, responses: DataFrame, retry_failed: bool = False, small: bool = False
+) -> DataFrame:
     """Location record for each IP of ``ips``: cached entry if present, else
     resolved from responses. With ``retry_failed`` a cached failure (provider
-    null) is resolved again."""
+    null) is resolved again. ``small`` says the IP list is known to be small
+    (checked on disk); it is then broadcast into the cache and response scans."""
     ips = ips.select("ip").where(usable_ip("ip")).distinct()
     cache = cache.select(*CACHE_COLUMNS)
     if retry_failed:
         cache = cache.where(F.col("provider").isNotNull())
-    hits = cache.join(ips, "ip", "left_semi")
-    misses = cache_misses(ips, cache)
-    return hits.unionByName(resolve_from_responses(misses, responses))
+    hits = cache.join(_maybe_broadcast(ips, small), "ip", "left_semi")
+    if small:
+        misses = ips.join(F.broadcast(hits.select("ip")), "ip", "left_anti")
+    else:
+        misses = cache_misses(ips, cache)
+    return hits.unionByName(resolve_from_responses(misses, responses, small))
 
 
 def cache_update(cache: DataFrame, ips: DataFrame, responses: DataFrame, retry_failed: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -127,9 +141,9 @@ def cache_update(cache: DataFrame, ips: DataFrame, responses: DataFrame, retry_f
     return new, cache.unionByName(new)
 
 
-def join_geo(frame: DataFrame, locations: DataFrame, ip_col: str) -> DataFrame:
+def join_geo(frame: DataFrame, locations: DataFrame, ip_col: str, small: bool = False) -> DataFrame:
     """Left-join the four location fields of ``ip_col`` onto ``frame``."""
-    loc = locations.select(F.col("ip").alias("_geo_ip"), *GEO_FIELDS)
+    loc = _maybe_broadcast(locations.select(F.col("ip").alias("_geo_ip"), *GEO_FIELDS), small)
     stripped = frame.drop(*[c for c in frame.columns if c in GEO_FIELDS])
     return stripped.join(loc, stripped[ip_col] == loc["_geo_ip"], "left").drop("_geo_ip")
 
@@ -142,7 +156,7 @@ def find_ip_column(frame: DataFrame) -> str | None:
     return None
 
 
-def place_geo_columns(frame: DataFrame, locations: DataFrame) -> DataFrame:
+def place_geo_columns(frame: DataFrame, locations: DataFrame, small: bool = False) -> DataFrame:
     """Insert country, region, city, isp right after the IP column.
 
     Existing location columns move there and take the new values. A frame
@@ -151,7 +165,7 @@ def place_geo_columns(frame: DataFrame, locations: DataFrame) -> DataFrame:
     ip_col = find_ip_column(frame)
     if ip_col is None:
         return frame
-    joined = join_geo(frame, locations, ip_col)
+    joined = join_geo(frame, locations, ip_col, small)
     order = []
     for name in frame.columns:
         if name in GEO_FIELDS:

@@ -81,6 +81,7 @@ def band_pairs(
     anchor_time: str = "submitted_at",
     event_time: str = "log_time",
     tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
+    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """Inner band join: every (anchor, event) with equal ``by`` and
     ``|event_time - anchor_time| <= tolerance``, microseconds counted.
@@ -95,6 +96,9 @@ def band_pairs(
     exploded = anchors.where(F.col(anchor_time).isNotNull() & F.col(by).isNotNull()).withColumn(
         "_bucket", F.explode(F.array(first_bucket, first_bucket + 1))
     )
+    if broadcast_anchors:
+        # anchors known to be small (checked on disk): events stay in place
+        exploded = F.broadcast(exploded)
     bucketed = events.where(F.col(event_time).isNotNull()).withColumn(
         "_bucket", F.floor(times.epoch_micros(event_time) / F.lit(width_us))
     )
@@ -145,6 +149,7 @@ def best_match(
     logs: DataFrame,
     tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
     strict_url: bool = False,
+    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """The tiered nearest-event match for each distinct submission key.
 
@@ -152,7 +157,9 @@ def best_match(
     web-log rows. A key without any log in its band keeps null log columns and
     tier 3.
     """
-    pairs = band_pairs(keys.select(*KEY), log_candidates(logs), tolerance_s=tolerance_s)
+    pairs = band_pairs(
+        keys.select(*KEY), log_candidates(logs), tolerance_s=tolerance_s, broadcast_anchors=broadcast_anchors
+    )
     winners = top_candidate(with_evidence(pairs, strict_url)).select(
         *KEY, *[c for c in MATCH_COLUMNS if c != "match_tier"], F.col("tier").alias("match_tier")
     )

@@ -79,20 +79,28 @@ def filter_subject(requests: DataFrame, pseudonyms: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def subject_scope(validated: DataFrame, pseudonyms: DataFrame) -> DataFrame:
+def subject_scope(validated: DataFrame, pseudonyms: DataFrame, materialized: bool = True) -> DataFrame:
     """Valid requests with each subject user and the number of login rows.
 
     ``login_rows`` counts the pseudonym rows of that user equal to the
-    username; repeated login rows multiply submission results.
+    username; repeated login rows multiply submission results. The result has
+    one row per (request, user), is written once, and is broadcast into the
+    joins with the large fact tables when its files are small, so those
+    tables are filtered in place instead of shuffled.
     """
     logins = pseudonyms.groupBy("user_id", F.col("unique_id").alias("username")).agg(
         F.count(F.lit(1)).alias("login_rows")
     )
-    return (
+    subjects = (
         validated.where("valid")
         .select("request_id", "username", "start_wall", "end_wall", "start_utc", "end_utc")
         .join(logins, "username", "inner")
     )
+    if not materialized:
+        return subjects
+    from lmstrail.session import materialize_small
+
+    return materialize_small(subjects, "subjects")
 
 
 def scope_bounds(scope: DataFrame, pad_seconds: int = 0):
@@ -130,7 +138,7 @@ def request_scope(scope: DataFrame, logs: DataFrame, bounds=None) -> DataFrame:
     pushed into the scan. A user found through two logins of one request
     appears once per log row.
     """
-    users = scope.select("request_id", "username", "user_id", "start_utc", "end_utc").distinct()
+    users = scope.select("request_id", "username", "user_id", "start_utc", "end_utc")
     if bounds is not None:
         logs = bounded(logs, "timestamp", bounds)
     joined = logs.join(users, "user_id", "inner").where(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lmstrail.functions import times
 from lmstrail.operators import context, geo, matching, scope
 from lmstrail.sources.schemas import SUBMISSION_COLUMNS
-from lmstrail.session import materialize
+from lmstrail.session import is_broadcast, materialize, materialize_small
 from lmstrail.sources.tables import LmsTables
 
 TIMESTAMP_COLUMNS = ["timestamp_est", "graded_at", "log_time"]
@@ -48,6 +48,8 @@ def subject_logs(tables: LmsTables, validated: DataFrame, placed: DataFrame, tol
     users before the band join shuffles.
     """
     users = placed.select("user_id").distinct()
+    if is_broadcast(placed):
+        users = F.broadcast(users)
     bounds = scope.scope_bounds(validated.where("valid"), pad_seconds=tolerance_s)
     logs = scope.bounded(tables.web_logs, "timestamp", bounds)
     return logs.join(users, "user_id", "left_semi")
@@ -69,10 +71,12 @@ def forensic_rows(
     placed = placed.join(
         context.active_student_enrollments(tables.enrollments), ["user_id", "course_id"], "inner"
     )
-    placed = materialize(placed, "placed_submissions")
+    placed = materialize_small(placed, "placed_submissions")
     keys = matching.submission_keys(placed)
     logs = subject_logs(tables, validated, placed, tolerance_s)
-    matches = matching.best_match(keys, logs, tolerance_s=tolerance_s, strict_url=strict_url)
+    matches = matching.best_match(
+        keys, logs, tolerance_s=tolerance_s, strict_url=strict_url, broadcast_anchors=is_broadcast(placed)
+    )
     rows = matching.attach_best_match(placed, matches)
     if collapse_fanout:
         return rows
@@ -111,9 +115,11 @@ def localize(frame: DataFrame, columns: list[str], zone: str = times.DEFAULT_ZON
     return frame.withColumns({c: times.to_local(c, zone) for c in columns if c in frame.columns})
 
 
-def located_submissions(projected: DataFrame, locations: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+def located_submissions(
+    projected: DataFrame, locations: DataFrame, zone: str = times.DEFAULT_ZONE, small: bool = False
+) -> DataFrame:
     """Add location after ``ip_at_submit`` and local times; keeps ``_utc``."""
-    placed = geo.place_geo_columns(projected.withColumn("_utc", F.col("timestamp_est")), locations)
+    placed = geo.place_geo_columns(projected.withColumn("_utc", F.col("timestamp_est")), locations, small)
     return localize(placed, TIMESTAMP_COLUMNS, zone)
 
 
@@ -126,9 +132,12 @@ def forensic_result(
 ) -> DataFrame:
     """The finished forensic rows, unordered, with the UTC time as ``_utc``."""
     projected = project_submissions(forensic_rows(tables, zone, tolerance_s, strict_url, collapse_fanout))
-    projected = materialize(projected, "forensic_rows")
-    locations = geo.lookup(geo.ips_to_locate(projected, "ip_at_submit"), tables.geo_cache, tables.geo_responses)
-    return located_submissions(projected, locations, zone)
+    projected = materialize_small(projected, "forensic_rows")
+    small = is_broadcast(projected)
+    locations = geo.lookup(
+        geo.ips_to_locate(projected, "ip_at_submit"), tables.geo_cache, tables.geo_responses, small=small
+    )
+    return located_submissions(projected, locations, zone, small)
 
 
 def build_submission_forensics(

@@ -98,3 +98,42 @@ def materialize(df, name: str = "stage"):
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# On-disk (compressed Parquet) size under which a side is broadcast. Columnar
+# compression can expand data several times in memory, so the limit is kept
+# well below the in-memory broadcast limits.
+BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files below ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def broadcast_if_small(df, path: str, limit: int = BROADCAST_LIMIT_BYTES):
+    """Mark ``df`` (read from ``path``) for broadcast when its files are small.
+
+    The size is checked on the files before the plan runs; larger inputs keep
+    the shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if path_bytes(df.sparkSession, path) <= limit else df
+
+
+def materialize_small(df, name: str = "stage", limit: int = BROADCAST_LIMIT_BYTES):
+    """:func:`materialize`, then broadcast the result if its files are small."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return broadcast_if_small(spark.read.parquet(path), path, limit)
+
+
+def is_broadcast(df) -> bool:
+    """True when ``df`` carries a broadcast hint at its top."""
+    plan = df._jdf.queryExecution().logical().toString()
+    return "broadcast" in plan.split("\n", 1)[0].lower()

@@ -108,6 +108,15 @@ class LmsTables:
             self._cache[relation] = read_relation(self.spark, self.path(relation), relation)
         return self._cache[relation]
 
+    def dimension(self, relation: str) -> DataFrame:
+        """A relation marked for broadcast when its files are small on disk."""
+        from lmstrail.session import broadcast_if_small
+
+        df = self.table(relation)
+        if relation in self.overrides:
+            return df
+        return broadcast_if_small(df, self.path(relation))
+
     def with_overrides(self, **frames: DataFrame) -> "LmsTables":
         merged = dict(self.overrides)
         merged.update(frames)
