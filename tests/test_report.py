@@ -86,3 +86,29 @@ def test_tables_and_documents_round_trip_in_order(spark):
     expected = lines_of(spark, t)
     assert [r.text for r in docs] == [r.text for r in expected]
     assert [r.line_no for r in docs] == [r.line_no for r in expected]
+
+
+def test_flat_report_and_role_resolution(spark):
+    t = golden_tables(spark)
+    validated = scope.validate_requests(t.requests)
+    result = forensics.forensic_result(t).drop("_utc")
+    flat = result.drop("course_name", "course_sis_id").withColumnRenamed("ip_at_submit", "remote_ip")
+    rows = sorted(report.summary_lines(validated, flat).collect(), key=lambda r: r.line_no)
+    assert [r.line_no for r in rows] == list(range(1, 10))
+    assert [r.kind for r in rows[:4]] == ["title", "heading", "assignment", "submitted"]
+    assert rows[4].text == "IP Address: 198.51.100.7"
+    bare = result.select("request_id", "timestamp_est")
+    lines = sorted(report.summary_lines(validated, bare).collect(), key=lambda r: r.line_no)
+    assert [r.text for r in lines][2:] == ["(Unknown Assignment)", "Submitted: 09/01/2025 at 12:00 PM",
+                                          "IP Address: ", "IP Address Location: ",
+                                          "(Unknown Assignment)", "Submitted: 09/02/2025 at 12:05 AM",
+                                          "IP Address: ", "IP Address Location: "]
+
+
+def test_strict_validation_fails_the_job(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    t = tables(spark, requests=[("bad", "a", "2025-08-26", "2025-08-01")])
+    with pytest.raises((PySparkException, Exception)):
+        scope.strict_check(scope.validate_requests(t.requests)).collect()
