@@ -2,8 +2,8 @@
 
 Each micro-batch is de-duplicated, then anti-joined (null-safe on every
 column) against the rows already committed, restricted to the batch's time
-span so the scan of earlier output is pruned; the new rows are committed as
-the batch. Copies that arrive much later are still caught, because state is
+span; committed rows are stored in event-date folders, so that restriction
+skips every other day's folders. The new rows are committed as the batch. Copies that arrive much later are still caught, because state is
 the committed output itself rather than a bounded in-memory window.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lmstrail.operators import scope
 from lmstrail.session import work_dir
@@ -19,18 +20,25 @@ from lmstrail.sources.store import BATCH_COLUMN, BatchStore
 from lmstrail.streaming.source import read_stream, run_to_end
 
 COLUMNS = [f.name for f in WEB_LOGS.fields]
+STORED = T.StructType(list(WEB_LOGS.fields) + [T.StructField("event_date", T.DateType())])
 
 
 def new_distinct_rows(batch: DataFrame, committed: DataFrame) -> DataFrame:
+    """Rows of the batch, once each, that are not committed yet."""
     rows = batch.select(*COLUMNS).distinct()
     span = scope.scope_bounds(rows.select(F.col("timestamp").alias("start_utc"), F.col("timestamp").alias("end_utc")))
-    earlier = scope.bounded(committed.select(*COLUMNS), "timestamp", span)
+    if span is None:
+        earlier = committed.where(F.col("event_date").isNull())
+    else:
+        days = (F.col("event_date") >= F.lit(span[0].date())) & (F.col("event_date") <= F.lit(span[1].date()))
+        earlier = committed.where(days | F.col("event_date").isNull())
+    earlier = earlier.select(*COLUMNS)
     cond = [rows[c].eqNullSafe(earlier[c]) for c in COLUMNS]
-    return rows.join(earlier, cond, "left_anti")
+    return rows.join(earlier, cond, "left_anti").withColumn("event_date", F.to_date("timestamp"))
 
 
 def dedup_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> BatchStore:
-    store = BatchStore(spark, f"{root}/rows", WEB_LOGS)
+    store = BatchStore(spark, f"{root}/rows", STORED, partition_by=["event_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
@@ -44,4 +52,4 @@ def dedup_stream(spark: SparkSession, source: str, root: str, files_per_batch: i
 def stream_activity_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct web-request rows, read as a stream and committed per batch."""
     store = dedup_stream(spark, f"{tables_dir}/lms_web_logs.parquet", work_dir(spark, "stream_activity_dedup"))
-    return store.read().drop(BATCH_COLUMN)
+    return store.read().drop(BATCH_COLUMN, "event_date")

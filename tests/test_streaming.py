@@ -45,7 +45,7 @@ def test_dedup_stream_survives_restart(spark):
     dedup.dedup_stream(spark, src + "/*", root, files_per_batch=1)
     write_files(spark, rows[half:], WEB_LOGS, src, 3, 3)
     store = dedup.dedup_stream(spark, src + "/*", root, files_per_batch=1)
-    got = sorted(map(tuple, store.read().drop(BATCH_COLUMN).collect()), key=repr)
+    got = sorted(map(tuple, store.read().drop(BATCH_COLUMN, "event_date").collect()), key=repr)
     assert got == sorted(set(rows), key=repr)
 
 
