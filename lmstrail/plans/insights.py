@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.functions import times
-from lmstrail.operators import components, geo, matching
+from lmstrail.operators import components, context, geo, matching
 from lmstrail.plans import forensics
 from lmstrail.sources.tables import LmsTables
 
@@ -69,6 +69,50 @@ def shared_ip_user_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.bipartite_components(edges, "user_id", "ip")
 
 
+def submission_ip_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-route matches from an IP that no other request of the same user
+    and browser session used, while that session used other IPs.
+
+    One row per real, placed submission key whose best match is tier 1 with a
+    usable IP and a session. ``session_requests`` and ``session_ips`` describe
+    the whole session. The check is an anti-join on (session, user, ip) with
+    the matched request's time excluded, plus per-session aggregates, so no
+    session is ever collected into one row.
+    """
+    t = LmsTables.from_dir(spark, tables_dir)
+    real = matching.real_submissions(t.submissions)
+    placed = context.join_active_enrollment(
+        context.course_context(real, t.assignments, t.courses), t.enrollments, one_row=True
+    )
+    matches = matching.best_match(matching.submission_keys(placed), t.web_logs).where(
+        (F.col("match_tier") == 1) & geo.usable_ip("remote_ip") & F.col("session_id").isNotNull()
+    )
+    logs = t.web_logs.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
+    others = logs.select(
+        F.col("session_id").alias("_s"), F.col("user_id").alias("_u"), F.col("remote_ip").alias("_ip"),
+        F.col("timestamp").alias("_t"),
+    )
+    cond = [
+        matches["session_id"] == others["_s"],
+        matches["user_id"] == others["_u"],
+        matches["remote_ip"] == others["_ip"],
+        matches["log_time"] != others["_t"],
+    ]
+    lone = matches.join(others, cond, "left_anti")
+    sessions = logs.groupBy("session_id", "user_id").agg(
+        F.count(F.lit(1)).alias("session_requests"),
+        F.count_distinct(F.when(geo.usable_ip("remote_ip"), F.col("remote_ip"))).alias("session_ips"),
+    )
+    return (
+        lone.join(sessions, ["session_id", "user_id"], "inner")
+        .where(F.col("session_ips") >= 2)
+        .select(
+            "user_id", "assignment_id", "submitted_at", "session_id", F.col("remote_ip").alias("ip_at_submit"),
+            "log_time", "session_requests", "session_ips",
+        )
+    )
+
+
 def session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (session, user): requests, distinct IPs, first and last time."""
     logs = LmsTables.from_dir(spark, tables_dir).web_logs.where(F.col("session_id").isNotNull())
