@@ -86,3 +86,20 @@ def test_cache_store_appends_once_and_never_changes_entries(spark):
     assert rows["b"][2] is None and rows["c"][3] == "Albany" and rows["d"][5] is None
     # the second update added an empty batch only
     assert store.batches.read().count() == 2
+
+
+def test_cache_refresh_can_retry_failures(spark):
+    t = tables(
+        spark,
+        geo_cache=[("a", None, None, None, None, None), ("b", "US", None, None, None, "primary")],
+        geo_responses=[("a", "primary", 200, PRIMARY_FULL), ("b", "primary", 200, PRIMARY_FULL)],
+        web_logs=[log(at(0), ip=ip) for ip in ["a", "b"]],
+    )
+    store = GeoCacheStore(spark, work_dir(spark, "test_geo_retry"), base=t.geo_cache)
+    ips = geo.ips_to_locate(t.web_logs, "remote_ip")
+    store.update(ips, t.geo_responses)
+    assert {r.ip: r.provider for r in store.read().collect()} == {"a": None, "b": "primary"}
+    store.update(ips, t.geo_responses, retry_failed=True)
+    rows = {r.ip: r for r in store.read().collect()}
+    assert rows["a"].city == "Albany" and rows["a"].provider == "primary"
+    assert rows["b"].city is None  # a successful entry is never changed
