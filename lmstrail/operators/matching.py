@@ -41,7 +41,6 @@ LOG_FIELDS = {
     "assignment_id": "log_assignment_id",
     "participated": "participated",
 }
-CANDIDATE_COLUMNS = list(LOG_FIELDS.values())
 
 # Deterministic order among candidates equal in tier and distance: earlier log
 # first, then the printed log fields.

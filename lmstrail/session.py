@@ -7,7 +7,6 @@ time zone is pinned to UTC so that formatting and casts never shift a value.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,15 +77,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/lmstrail/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 

@@ -9,7 +9,6 @@ finds both commits in place or redoes only the missing one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lmstrail.operators import geo
 from lmstrail.session import work_dir
