@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmstrail.functions import times
+from lmstrail.functions import predicates, times
 from lmstrail.operators import components, context, geo, matching
 from lmstrail.plans import forensics
 from lmstrail.sources.tables import LmsTables
@@ -113,6 +113,45 @@ def submission_ip_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+OPEN_LOOKBACK_SECONDS = 24 * 3600
+
+
+def submit_without_open(spark: SparkSession, tables_dir: str, lookback_s: int = OPEN_LOOKBACK_SECONDS) -> DataFrame:
+    """Submit-route matches with no earlier request opening the assignment."""
+    return build_submit_without_open(LmsTables.from_dir(spark, tables_dir), lookback_s)
+
+
+def build_submit_without_open(t: LmsTables, lookback_s: int = OPEN_LOOKBACK_SECONDS) -> DataFrame:
+    """Submit-route matches with no earlier request opening the assignment.
+
+    For each placed real submission key whose best match is tier 1, looks
+    for a GET request of the same user in the ``lookback_s`` seconds before
+    the matched submit request (strictly before it) that refers to the
+    assignment by id, by context or by url. Keys with none are returned.
+    The look-back is the same bucketed band join as the match (centred on
+    the middle of the look-back), followed by an anti-join on the key.
+    """
+    real = matching.real_submissions(t.submissions)
+    placed = context.join_active_enrollment(
+        context.course_context(real, t.assignments, t.courses), t.enrollments, one_row=True
+    )
+    tier1 = matching.best_match(matching.submission_keys(placed), t.web_logs).where(F.col("match_tier") == 1)
+    half = lookback_s // 2
+    anchors = tier1.select(
+        *matching.KEY,
+        F.col("log_time").alias("submit_time"),
+        times.shift_seconds("log_time", -half).alias("_middle"),
+    )
+    opens = matching.log_candidates(t.web_logs).where(F.col("http_method") == "GET")
+    pairs = matching.band_pairs(anchors, opens, anchor_time="_middle", event_time="log_time", tolerance_s=half)
+    opened = pairs.where(
+        (F.col("log_time") < F.col("submit_time")) & predicates.refers_to_assignment("assignment_id")
+    ).select(*matching.KEY).distinct()
+    return tier1.join(opened, matching.KEY, "left_anti").select(
+        *matching.KEY, "log_time", F.col("remote_ip").alias("ip_at_submit"), F.col("url").alias("url_at_submit")
+    )
+
+
 def session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (session, user): requests, distinct IPs, first and last time."""
     logs = LmsTables.from_dir(spark, tables_dir).web_logs.where(F.col("session_id").isNotNull())

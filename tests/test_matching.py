@@ -187,3 +187,21 @@ def test_plan_has_no_cartesian_product_or_python_udf_and_limits_windows(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_submit_without_open_lookback_edges(spark):
+    from lmstrail.plans import insights
+
+    day = 24 * 3600
+    cases = {
+        12: [log(at(-day), controller="assignments", url="/courses/10/assignments/12")],  # exactly 24 h before
+        13: [log(at(-day - 1), controller="assignments", assignment_id=13)],  # just outside
+        14: [log(at(0), controller="assignments", assignment_id=14)],  # same instant as the submit
+        15: [log(at(-60), method="POST", controller="assignments", assignment_id=15)],  # not a GET
+    }
+    rel = base_relations()
+    rel["assignments"] = [(a, f"A{a}", "Course", 10) for a in cases]
+    rel["submissions"] = [submission(T0, assignment_id=a) for a in cases]
+    rel["web_logs"] = [submit(at(0), assignment_id=a) for a in cases] + [r for rows in cases.values() for r in rows]
+    got = {r.assignment_id for r in insights.build_submit_without_open(tables(spark, **rel)).collect()}
+    assert got == {13, 14, 15}
