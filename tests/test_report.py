@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from lmstrail.operators import scope
 from lmstrail.plans import bundle, forensics, report
 from lmstrail.session import work_dir
@@ -112,3 +114,17 @@ def test_strict_validation_fails_the_job(spark):
     t = tables(spark, requests=[("bad", "a", "2025-08-26", "2025-08-01")])
     with pytest.raises((PySparkException, Exception)):
         scope.strict_check(scope.validate_requests(t.requests)).collect()
+
+
+def test_csv_export_keeps_strings_and_microseconds(spark):
+    from lmstrail.sources.schemas import struct
+
+    schema = struct("request_id string, t timestamp_ntz, s string")
+    # made-up values chosen to stress quoting and trimming
+    values = ["  padded  ", 'say "hi", ok', "two\nlines", "", None, "Ünïcødé – dash", "trailing\t"]
+    rows = [("r/1", datetime(2025, 9, 1, 12, 0, 0, i + 1), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, schema).withColumn("_utc", F.col("t"))
+    path = work_dir(spark, "test_csv")
+    files.write_request_tables(df, path, ["_utc"])
+    back = files.read_request_tables(spark, path, schema).collect()
+    assert [(r.request_id, r.t, r.s) for r in back] == rows
