@@ -8,7 +8,9 @@ current match of a key is the best candidate over all batches, which is the
 same as matching everything at once because "best" is a minimum over a
 fixed order. Every stage of a batch commits atomically under the batch id, so
 replaying a batch after a stop is a no-op for the stages already done and
-recomputes the rest from committed data.
+recomputes the rest from committed data. Both halves of the candidate search
+are restricted to the other side's time span (padded by the tolerance), so a
+batch reads only the slice of history it can match.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BEST_SCHEMA = struct(
 
 
 class IncrementalMatcher:
+    """Best matches kept current across batches, stored below ``root``."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,8 +75,14 @@ class IncrementalMatcher:
             pad_seconds=self.tolerance_s,
         )
         older_logs = scope.bounded(all_logs.drop(BATCH_COLUMN), "log_time", span)
+        # every key against the new logs, restricted to the new logs' time span
+        log_span = scope.scope_bounds(
+            batch_logs.select(F.col("log_time").alias("start_utc"), F.col("log_time").alias("end_utc")),
+            pad_seconds=self.tolerance_s,
+        )
+        touched_keys = scope.bounded(all_keys.drop(BATCH_COLUMN), "submitted_at", log_span).distinct()
         pairs = matching.band_pairs(batch_keys, older_logs, tolerance_s=self.tolerance_s).unionByName(
-            matching.band_pairs(all_keys.drop(BATCH_COLUMN).distinct(), batch_logs, tolerance_s=self.tolerance_s)
+            matching.band_pairs(touched_keys, batch_logs, tolerance_s=self.tolerance_s)
         )
         winners = matching.top_candidate(matching.with_evidence(pairs, self.strict_url))
         self.best.commit(winners.select(*[f.name for f in BEST_SCHEMA.fields]), batch_id)
