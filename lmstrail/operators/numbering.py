@@ -1,11 +1,12 @@
-"""Gap-free row numbers per group without putting a whole group in one task.
+"""Gap-free row numbers and running sums per group without putting a whole
+group in one task.
 
 ``row_number()`` over a window partitioned only by the group runs each group
 in a single task, which one huge group (a service account with a third of
-all rows) turns into a straggler. Here the rows are numbered inside small
-slices of the group (the group plus a coarse time slice), and each slice's
-offset comes from a running sum over per-slice counts, a table with one row
-per (group, slice) that stays small.
+all rows) turns into a straggler. Here rows are ordered inside small slices
+of the group (the group plus a coarse key such as a time slice), and each
+slice's offset comes from a running sum over per-slice totals, a table with
+one row per (group, slice) that stays small.
 """
 
 from __future__ import annotations
@@ -14,6 +15,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def prefix_sums(
+    df: DataFrame,
+    group: list[str],
+    slice_expr: Column,
+    order: list[Column],
+    weights: dict[str, Column],
+) -> DataFrame:
+    """Add, for each ``name: weight``, the sum of ``weight`` over the rows
+    before this one in its group (exclusive, 0 for the first row).
+
+    Rows are ordered by ``slice_expr`` (nulls last) and then by ``order``;
+    ``slice_expr`` must be monotone in that order.
+    """
+    wcols = {f"_w_{k}": w for k, w in weights.items()}
+    sliced = df.withColumn("_slice", slice_expr).withColumns(wcols)
+    totals = sliced.groupBy(*group, "_slice").agg(*[F.sum(c).alias(f"_t{c}") for c in wcols])
+    running = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    keys = group + ["_slice"]
+    offsets = totals.select(
+        *[F.col(c).alias(f"_o_{c}") for c in keys],
+        *[F.coalesce(F.sum(f"_t{c}").over(running), F.lit(0)).alias(f"_o{c}") for c in wcols],
+    )
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = sliced.withColumns({f"_i{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in wcols})
+    joined = within.join(offsets, [within[c].eqNullSafe(F.col(f"_o_{c}")) for c in keys], "inner")
+    out = joined.withColumns({k: F.col(f"_o_w_{k}") + F.col(f"_i_w_{k}") for k in weights})
+    helpers = ["_slice", *wcols, *[f"_o_{c}" for c in keys], *[f"_o{c}" for c in wcols], *[f"_i{c}" for c in wcols]]
+    return out.drop(*helpers)
+
+
 def number_rows(
     df: DataFrame,
     group: list[str],
@@ -27,17 +60,5 @@ def number_rows(
     come first), for example the hour of the ordering timestamp. Rows with a
     null slice sort after all others, like nulls-last ordering.
     """
-    sliced = df.withColumn("_slice", slice_expr)
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(*group, "_slice").orderBy(*order)
-    numbered = sliced.withColumn("_inner", F.row_number().over(inner))
-    keys = group + ["_slice"]
-    renamed = offsets.withColumnsRenamed({c: f"_o_{c}" for c in keys})
-    joined = numbered.join(renamed, [numbered[c].eqNullSafe(F.col(f"_o_{c}")) for c in keys], "inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_inner")).cast("int")).drop(
-        "_slice", "_inner", "_offset", *[f"_o_{c}" for c in keys]
-    )
+    counted = prefix_sums(df, group, slice_expr, order, {out: F.lit(1)})
+    return counted.withColumn(out, (F.col(out) + F.lit(1)).cast("int"))
