@@ -95,3 +95,11 @@ def test_schema_mismatch_fails_the_read(spark):
 
     out = conform(widened, struct("user_id bigint, flag int"))
     assert out.schema == struct("user_id bigint, flag int") and out.first() == (1, 1)
+
+
+def test_chain_of_many_users_forms_one_cluster(spark):
+    users = list(range(1100))
+    rows = [(u, f"ip-{min(u, v)}") for u, v in zip(users, users[1:])] + [(v, f"ip-{min(u, v)}") for u, v in zip(users, users[1:])]
+    df = spark.createDataFrame(rows, "user_id long, ip string")
+    got = components.bipartite_components(df, "user_id", "ip").groupBy("cluster_id", "size").count().collect()
+    assert [tuple(r) for r in got] == [(0, 1100, 1100)]
