@@ -1,10 +1,23 @@
-"""Reading the tables of a text corpus."""
+"""Reading the tables of a text corpus, and naming the place of each row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lmstrail.session import materialize
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the corpus, stored as ``<name>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def with_locations(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_file`` and ``_row``, which name each row's place.
+
+    ``docs`` is a table read from Parquet files, with or without a filter;
+    a frame that has no files is first written to the shared folder.
+    """
+    stored = docs if docs.inputFiles() else materialize(docs, "documents")
+    place = stored.metadataColumn("_metadata")
+    return stored.select("*", place["file_path"].alias("_file"), place["row_index"].alias("_row"))

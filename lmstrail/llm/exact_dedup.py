@@ -22,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table
-from lmstrail.session import materialize, materialize_small, work_dir
+from lmstrail.llm.corpus import read_table, with_locations
+from lmstrail.session import materialize_small, work_dir
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,17 +34,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def with_locations(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_file`` and ``_row``, which name each row's place.
-
-    ``docs`` is a table read from Parquet files, with or without a filter;
-    a frame that has no files is first written to the shared folder.
-    """
-    stored = docs if docs.inputFiles() else materialize(docs, "documents")
-    place = stored.metadataColumn("_metadata")
-    return stored.select("*", place["file_path"].alias("_file"), place["row_index"].alias("_row"))
-
-
 def _follow_digests(spark: SparkSession, incoming: str, root: str) -> DataFrame:
     """Stream the digests below ``incoming`` through the keyed state; returns
     the latest state of each digest."""

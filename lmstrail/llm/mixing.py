@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table
+from lmstrail.llm.corpus import read_table, with_locations
 from lmstrail.operators.numbering import prefix_sums
 from lmstrail.session import materialize
 
@@ -100,6 +100,18 @@ def document_sizes(
     return docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size"))
 
 
+def mixture(docs: DataFrame, source_column: str = "source", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the mix takes, repeated as often as it takes them."""
+    placed = with_locations(docs)
+    sizes = materialize(
+        document_sizes(placed.withColumn("_place", F.struct("_file", "_row")), "_place", source_column, text_column),
+        "sizes",
+    )
+    taken = systematic_sample(sizes, materialize(source_targets(sizes), "targets")).where("copies > 0")
+    copies = taken.select("doc_id.*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
+    return placed.join(copies, ["_file", "_row"]).select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half corpora takes."""
     sizes = materialize(document_sizes(read_table(spark, tables_dir, "documents")), "sizes")

@@ -26,6 +26,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lmstrail.llm.corpus import read_table
 from lmstrail.session import materialize
@@ -69,16 +70,18 @@ def text_statistics(text: bytes | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, one column for each statistic) over every whole text."""
+def with_statistics(docs: DataFrame, row: Column, text_column: str = "text") -> DataFrame:
+    """(row, one column for each statistic) over every whole text; ``row`` is
+    passed through unchanged."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([text_statistics(text.as_py()) for text in batch.column(1)]).reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T.copy())], ["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T.copy())], ["row", *STATISTICS])
 
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary"))
-    return texts.mapInArrow(measure, "doc_id long, " + ", ".join(f"`{name}` double" for name in STATISTICS))
+    selected = docs.select(row.alias("row"), F.col(text_column).cast("binary"))
+    schema = StructType([selected.schema["row"], *[StructField(name, DoubleType()) for name in STATISTICS]])
+    return selected.mapInArrow(measure, schema)
 
 
 @dataclass(frozen=True)
@@ -149,19 +152,33 @@ def is_held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _training_rows(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics and mean label of the labelled documents that are not held out."""
+    marks = labels.groupBy(F.col("doc_id").cast("long").alias("row")).agg(F.avg("quality").alias("label"))
+    return materialize(measured.where(~is_held_out("row")).join(marks, "row"), "labelled")
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document.
 
     ``labels`` has ``doc_id`` and ``quality``. A document is predicted good
     from a score of 0.3 on, so only clearly bad ones are turned down.
     """
-    measured = materialize(with_statistics(docs, id_column, text_column), "statistics")
-    marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("label"))
-    training = materialize(measured.where(~is_held_out("doc_id")).join(marks, "doc_id"), "labelled")
-    scored = measured.select("doc_id", is_held_out("doc_id").alias("held_out"), fit_rules(training).score().alias("score"))
+    measured = materialize(with_statistics(docs, F.col(id_column).cast("long"), text_column), "statistics")
+    score = fit_rules(_training_rows(measured, labels)).score()
+    scored = measured.select(F.col("row").alias("doc_id"), is_held_out("row").alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are predicted good, by rules learnt from ``labels``."""
+    labelled = docs.join(labels.select(F.col("doc_id").alias(id_column)).distinct(), id_column, "left_semi")
+    measured = with_statistics(labelled, F.col(id_column).cast("long"), text_column)
+    score = fit_rules(_training_rows(measured, labels)).score()
+    whole_rows = with_statistics(docs, F.struct(*[F.col(f"`{name}`") for name in docs.columns]), text_column)
+    return whole_rows.where(score >= KEEP_FROM).select("row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document of the corpus."""
     return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

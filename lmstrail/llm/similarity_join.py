@@ -273,6 +273,17 @@ def near_copies(
     )
 
 
+def without_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``docs`` with only the smallest id of each component of near copies."""
+    found = near_copies(docs, similarity, id_column, text_column)
+    dropped = materialize_small(
+        found.where("component_id != doc_id").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped"
+    )
+    return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
+
+
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word runs."""
     return near_copies(read_table(spark, tables_dir, "documents"), Similarity(width=3, part=90))
