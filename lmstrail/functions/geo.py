@@ -43,8 +43,16 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text parses as a JSON object (``{}`` included)."""
-    return F.coalesce(F.json_object_keys(_col(body)).isNotNull(), F.lit(False))
+    """True when the whole text parses as one JSON object (``{}`` included).
+
+    The parser stops at the end of the first value. As the only element of an
+    array and as the only value of an object, a text with anything after its
+    object fails at least once.
+    """
+    text = _col(body)
+    alone_in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone_in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone_in_array & alone_in_object, F.lit(False))
 
 
 def primary_accepted(status: Column | str, body: Column | str) -> Column:

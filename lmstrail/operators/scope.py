@@ -108,19 +108,19 @@ def scope_bounds(scope: DataFrame, pad_seconds: int = 0):
 
     One aggregate row is brought to the driver so the range becomes a literal
     filter that Parquet row groups and date partitions can be pruned with.
+    Bounds are microseconds since 1970, so any date a request names is safe.
     Returns ``None`` when the scope is empty.
     """
-    row = scope.agg(F.min("start_utc").alias("lo"), F.max("end_utc").alias("hi")).first()
+    low, high = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("start_utc", "end_utc"))
+    row = scope.agg(F.min(low).alias("lo"), F.max(high).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    from datetime import timedelta
+    return row["lo"] - pad_seconds * 1_000_000, row["hi"] + pad_seconds * 1_000_000
 
-    return row["lo"] - timedelta(seconds=pad_seconds), row["hi"] + timedelta(seconds=pad_seconds)
 
-
-def ntz_literal(value):
-    """A zone-free timestamp literal from a naive Python datetime."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+def ntz_literal(micros: int):
+    """A zone-free timestamp literal from microseconds since 1970."""
+    return F.timestamp_add("MICROSECOND", F.lit(micros).cast("long"), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
 
 
 def bounded(df: DataFrame, ts: str, bounds) -> DataFrame:

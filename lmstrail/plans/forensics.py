@@ -54,6 +54,17 @@ def subject_logs(tables: LmsTables, validated: DataFrame, placed: DataFrame, tol
     return logs.join(users, "user_id", "left_semi")
 
 
+#: Result rows for each placed submission: one per enrollment row and pair of login rows.
+COPIES = "enrollments * login_rows * login_rows"
+
+
+def placed_submissions(tables: LmsTables, validated: DataFrame) -> DataFrame:
+    """Scoped submissions in a course where their user is an active student."""
+    subs = scoped_submissions(tables, validated)
+    placed = context.course_context(subs, tables.assignments, tables.courses)
+    return placed.join(context.active_student_enrollments(tables.enrollments), ["user_id", "course_id"], "inner")
+
+
 def forensic_rows(
     tables: LmsTables,
     zone: str = times.DEFAULT_ZONE,
@@ -63,14 +74,8 @@ def forensic_rows(
 ) -> DataFrame:
     """Per-request submission rows with their match, all times still UTC."""
     validated = scope.validated_requests(tables.requests, zone)
-    subs = scoped_submissions(tables, validated)
-    placed = context.course_context(subs, tables.assignments, tables.courses)
-    # Scoped to the requests' subjects, so small; it feeds both the match keys
-    # and the join-back, so it is checkpointed rather than computed twice.
-    placed = placed.join(
-        context.active_student_enrollments(tables.enrollments), ["user_id", "course_id"], "inner"
-    )
-    placed = materialize_small(placed, "placed_submissions")
+    # It feeds both the match keys and the join-back, so it is written once.
+    placed = materialize_small(placed_submissions(tables, validated), "placed_submissions")
     keys = matching.submission_keys(placed)
     logs = subject_logs(tables, validated, placed, tolerance_s)
     matches = matching.best_match(
@@ -79,7 +84,7 @@ def forensic_rows(
     rows = matching.attach_best_match(placed, matches)
     if collapse_fanout:
         return rows
-    rows = rows.withColumn("_copies", F.col("enrollments") * F.col("login_rows") * F.col("login_rows"))
+    rows = rows.withColumn("_copies", F.expr(COPIES))
     return context.replicate(rows, "_copies").drop("_copies")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.operators import geo
-from lmstrail.sources.store import GeoCacheStore
+from lmstrail.sources.store import geo_cache_store
 from lmstrail.sources.tables import LmsTables
-from lmstrail.session import work_dir
 
 
 def distinct_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,36 +36,38 @@ def geo_provider_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.provider_fallback(LmsTables.from_dir(spark, tables_dir).geo_responses)
 
 
-def geo_cache_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geo_cache_update(spark: SparkSession, tables_dir: str, cache_dir: str | None = None) -> DataFrame:
     """The cache after adding the resolved misses of the log IPs.
 
     The new entries are appended to a persistent copy of the cache in the
     shared work folder; the result is read back from that store.
     """
     t = LmsTables.from_dir(spark, tables_dir)
-    store = GeoCacheStore(spark, work_dir(spark, "geo_cache"), base=t.geo_cache)
+    store = geo_cache_store(t, cache_dir)
     store.update(geo.ips_to_locate(t.web_logs, "remote_ip"), t.geo_responses)
     return store.read()
 
 
-def geo_cache_refresh(spark: SparkSession, tables_dir: str, retry_failed: bool = False) -> DataFrame:
+def geo_cache_refresh(
+    spark: SparkSession, tables_dir: str, retry_failed: bool = False, cache_dir: str | None = None
+) -> DataFrame:
     """Refresh a persistent cache for every log IP; optionally retry failures.
 
     Each refresh appends one atomically committed batch, so a stop leaves
     the previous cache readable and running twice changes nothing.
     """
     t = LmsTables.from_dir(spark, tables_dir)
-    store = GeoCacheStore(spark, work_dir(spark, "geo_cache"), base=t.geo_cache)
+    store = geo_cache_store(t, cache_dir)
     ips = geo.ips_to_locate(t.web_logs, "remote_ip")
     store.update(ips, t.geo_responses, retry_failed=retry_failed)
     return store.read()
 
 
-def enrich_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_geo(spark: SparkSession, tables_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Location of each distinct usable log IP, from the cache or responses;
     the resolved misses are recorded in a persistent cache store."""
     t = LmsTables.from_dir(spark, tables_dir)
-    store = GeoCacheStore(spark, work_dir(spark, "geo_cache"), base=t.geo_cache)
+    store = geo_cache_store(t, cache_dir)
     ips = geo.ips_to_locate(t.web_logs, "remote_ip")
     store.update(ips, t.geo_responses)
     return store.read().join(ips, "ip", "left_semi")

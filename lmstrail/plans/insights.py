@@ -176,10 +176,12 @@ def course_activity_daily(spark: SparkSession, tables_dir: str, zone: str = time
 
 
 def approx_distinct_ips_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct usable IPs per course (1% rsd)."""
+    """Sketched number of distinct usable IPs per course, exact for small courses."""
     logs = LmsTables.from_dir(spark, tables_dir).web_logs.where(F.col("course_id").isNotNull())
     return logs.groupBy("course_id").agg(
-        F.approx_count_distinct(F.when(geo.usable_ip("remote_ip"), F.col("remote_ip")), 0.01).alias("ips_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(geo.usable_ip("remote_ip"), F.col("remote_ip")), F.lit(14))).alias(
+            "ips_estimate"
+        )
     )
 
 

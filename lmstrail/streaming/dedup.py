@@ -30,7 +30,7 @@ def new_distinct_rows(batch: DataFrame, committed: DataFrame) -> DataFrame:
     if span is None:
         earlier = committed.where(F.col("event_date").isNull())
     else:
-        days = (F.col("event_date") >= F.lit(span[0].date())) & (F.col("event_date") <= F.lit(span[1].date()))
+        days = F.col("event_date").between(*[F.to_date(scope.ntz_literal(bound)) for bound in span])
         earlier = committed.where(days | F.col("event_date").isNull())
     earlier = earlier.select(*COLUMNS)
     cond = [rows[c].eqNullSafe(earlier[c]) for c in COLUMNS]

@@ -112,7 +112,7 @@ def test_strict_validation_fails_the_job(spark):
     from pyspark.errors import PySparkException
 
     t = tables(spark, requests=[("bad", "a", "2025-08-26", "2025-08-01")])
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(PySparkException, match="invalid request bad: end is not after start"):
         scope.strict_check(scope.validate_requests(t.requests)).collect()
 
 
