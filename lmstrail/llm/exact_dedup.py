@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 from lmstrail.llm.corpus import read_table, with_locations
 from lmstrail.session import materialize_small, work_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; many small stores neither reserve space ahead nor copy themselves at every batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 FILES_PER_BATCH = 10_000
 
 
@@ -49,8 +54,9 @@ def _follow_digests(spark: SparkSession, incoming: str, root: str) -> DataFrame:
     state = stream.groupBy("digest").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "_file", "_row")).alias("keep")
     )
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -61,7 +67,8 @@ def _follow_digests(spark: SparkSession, incoming: str, root: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     schema = "digest string, group_size long, keep struct<doc_id: bigint, _file: string, _row: bigint>"
     updates = spark.read.schema(f"{schema}, batch int").parquet(f"{root}/state")
     return updates.groupBy("digest").agg(F.max(F.struct("group_size", "keep")).alias("last")).select("digest", "last.*")
