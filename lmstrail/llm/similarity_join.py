@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ from lmstrail.session import materialize, materialize_small
 
 BUCKET_BITS = 16
 RANGES = 8
+REMEMBERED_TEXTS = 16
+SET = ["set_id", "size", "spread"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,6 +68,11 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(mixed * MIX)
 
 
+def set_identity(grams: np.ndarray) -> int:
+    """A number for a set; sets are told apart by it, their size and their spread."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets are linked when ``whole`` * intersection >= ``part`` * union."""
@@ -82,7 +90,7 @@ class Similarity:
 
     def enough(self, overlap: Column, a: Column, b: Column) -> Column:
         """Whether sets of sizes ``a`` and ``b`` that share ``overlap`` are linked."""
-        return overlap * (self.part + self.whole) >= (a + b) * self.part
+        return overlap.cast("long") * (self.part + self.whole) >= (a.cast("long") + b) * self.part
 
     def may_link(self, a: str, b: str) -> Column:
         """Length and position filters for two rows that share a prefix n-gram."""
@@ -106,21 +114,21 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
                 grams = shingle_set(text.as_py(), width)
                 counts += np.bincount(grams >> np.uint64(64 - BUCKET_BITS), minlength=len(counts))
                 spread = np.bincount((grams & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
-                rows.append((len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None, spread))
+                rows.append((len(grams), set_identity(grams) if len(grams) else None, spread))
             sizes, sets, spreads = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.array(spreads, pa.list_(pa.int64())), pa.nulls(len(rows), pa.list_(pa.int64()))],
                 ["doc_id", "size", "set_id", "spread", "bucket_counts"],
             )
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
              pa.nulls(1, pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
             ["doc_id", "size", "set_id", "spread", "bucket_counts"],
         )
 
     return texts.mapInArrow(
-        describe, "doc_id long, size long, set_id binary, spread array<long>, bucket_counts array<long>"
+        describe, "doc_id long, size long, set_id long, spread array<long>, bucket_counts array<long>"
     )
 
 
@@ -145,16 +153,16 @@ def prefix_grams(texts: DataFrame, ranks: np.ndarray, similarity: Similarity) ->
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
+        seen: set[tuple[int, int]] = set()
         bits = np.uint64(64 - BUCKET_BITS)
         for batch in batches:
             keys, places, sizes, sets = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [], []
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), similarity.width)
-                set_id = xxhash.xxh3_128_digest(grams.tobytes())
-                if not len(grams) or set_id in seen:
+                set_id = set_identity(grams)
+                if not len(grams) or (set_id, len(grams)) in seen:
                     continue
-                seen.add(set_id)
+                seen.add((set_id, len(grams)))
                 ordered = (shared.value[grams >> bits] << bits) | (grams & np.uint64((1 << int(bits)) - 1))
                 count = similarity.prefix(len(grams))
                 first = np.sort(np.partition(ordered, count - 1)[:count])
@@ -163,12 +171,12 @@ def prefix_grams(texts: DataFrame, ranks: np.ndarray, similarity: Similarity) ->
                 sizes += [len(grams)] * count
                 sets += [set_id] * count
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(np.concatenate(places), pa.int64())],
+                [pa.array(np.concatenate(keys)), pa.array(sets, pa.int64()), pa.array(sizes, pa.int32()),
+                 pa.array(np.concatenate(places), pa.int32())],
                 ["gram", "set_id", "size", "place"],
             )
 
-    return texts.mapInArrow(prefixes, "gram long, set_id binary, size long, place long")
+    return texts.mapInArrow(prefixes, "gram long, set_id long, size int, place int")
 
 
 def _pairs(candidates: DataFrame) -> DataFrame:
@@ -194,24 +202,20 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, simil
     )
     needed = materialize_small(passed.select("left").union(passed.select("right")).distinct().toDF("doc_id"), "needed")
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text.as_py(), similarity.width).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "grams"])
-
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = lru_cache(REMEMBERED_TEXTS)(lambda text: shingle_set(text, similarity.width))
         for batch in batches:
             linked = [
-                similarity.linked(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64))
+                similarity.linked(shingles(a.as_py()), shingles(b.as_py()))
                 for a, b in zip(batch.column(2), batch.column(3))
             ]
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = materialize(texts.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, grams binary"), "sets")
+    wanted = materialize(texts.join(needed, "doc_id", "left_semi"), "wanted")
     return (
-        passed.join(wanted.toDF("left", "grams_1"), "left")
-        .join(wanted.toDF("right", "grams_2"), "right")
-        .select("left", "right", "grams_1", "grams_2")
+        passed.join(wanted.toDF("left", "text_1"), "left")
+        .join(wanted.toDF("right", "text_2"), "right")
+        .select("left", "right", "text_1", "text_2")
         .mapInArrow(verify, "left long, right long")
     )
 
@@ -226,7 +230,7 @@ def near_copies(
     rows = described.where(F.col("bucket_counts").isNull())
     classes = materialize(
         rows.where(F.col("set_id").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("set_id", "size", "spread")
+        .groupBy(*SET)
         .agg(F.min("doc_id").alias("first_id")),
         "classes",
     )
@@ -264,9 +268,9 @@ def near_copies(
 
     linked = connected_components(links.union(more), "left", "right")
     final = classes.join(linked, classes["first_id"] == linked["node"], "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component_id")
+        *SET, F.coalesce("component", "first_id").alias("component_id")
     )
-    return rows.join(final, "set_id", "left").select(
+    return rows.join(final, SET, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
