@@ -41,7 +41,7 @@ from lmstrail.operators.components import connected_components
 from lmstrail.session import materialize, materialize_small
 
 BUCKET_BITS = 16
-RANGES = 8
+RANGES = 32
 REMEMBERED_TEXTS = 16
 SET = ["set_id", "size", "spread"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -118,17 +118,17 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
             sizes, sets, spreads = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(spreads, pa.list_(pa.int64())), pa.nulls(len(rows), pa.list_(pa.int64()))],
+                 pa.array(spreads, pa.list_(pa.int32())), pa.nulls(len(rows), pa.list_(pa.int64()))],
                 ["doc_id", "size", "set_id", "spread", "bucket_counts"],
             )
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-             pa.nulls(1, pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
+             pa.nulls(1, pa.list_(pa.int32())), pa.array([counts], pa.list_(pa.int64()))],
             ["doc_id", "size", "set_id", "spread", "bucket_counts"],
         )
 
     return texts.mapInArrow(
-        describe, "doc_id long, size long, set_id long, spread array<long>, bucket_counts array<long>"
+        describe, "doc_id long, size long, set_id long, spread array<int>, bucket_counts array<long>"
     )
 
 
@@ -190,7 +190,7 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, simil
     one = classes.select(*[F.col(c).alias(f"{c}_1") for c in classes.columns])
     two = classes.select(*[F.col(c).alias(f"{c}_2") for c in classes.columns])
     apart = F.aggregate(
-        F.zip_with("spread_1", "spread_2", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda total, x: total + x
+        F.zip_with("spread_1", "spread_2", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
     )
     most_common = (F.col("size_1") + F.col("size_2") - apart) / 2
     passed = materialize(
@@ -257,11 +257,12 @@ def near_copies(
     first_groups = grouped.join(firsts.select("gram", "set_id"), ["gram", "set_id"]).select(
         "gram", F.col("group").alias("first_group")
     )
-    outside = grouped.join(first_groups, "gram").where("group != first_group")
-    across = outside.alias("a").join(
-        grouped.alias("b"),
+    listed = grouped.join(first_groups, "gram").withColumn("outside", F.col("group") != F.col("first_group"))
+    across = listed.where("outside").alias("a").join(
+        listed.alias("b"),
         (F.col("a.gram") == F.col("b.gram"))
         & (F.col("a.group") != F.col("b.group"))
+        & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id")))
         & similarity.may_link("a", "b"),
     )
     more = materialize(verified_links(_pairs(across), classes, texts, similarity), "links")
