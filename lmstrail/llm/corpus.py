@@ -12,12 +12,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if it is read from files, else a copy in the shared folder."""
+    return docs if docs.inputFiles() else materialize(docs, "documents")
+
+
 def with_locations(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_file`` and ``_row``, which name each row's place.
 
     ``docs`` is a table read from Parquet files, with or without a filter;
     a frame that has no files is first written to the shared folder.
     """
-    stored = docs if docs.inputFiles() else materialize(docs, "documents")
+    stored = in_files(docs)
     place = stored.metadataColumn("_metadata")
     return stored.select("*", place["file_path"].alias("_file"), place["row_index"].alias("_row"))

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table, with_locations
+from lmstrail.llm.corpus import in_files, read_table, with_locations
 from lmstrail.session import materialize_small, work_dir
 
 #: State on disk; many small stores neither reserve space ahead nor copy themselves at every batch.
@@ -125,6 +125,7 @@ def exact_copies(
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
+    docs = in_files(docs)
     placed = with_locations(docs)
     dropped = exact_copies(docs, id_column, text_column).where(~F.col("kept")).select("_file", "_row")
     return placed.join(materialize_small(dropped, "dropped"), ["_file", "_row"], "left_anti").select(*docs.columns)

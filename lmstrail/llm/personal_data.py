@@ -99,6 +99,9 @@ los +1 (443) 555-5793 los
 of the. 42.144.35.254 in 40418949746087 the
 Hasttion 8294846167456848 Inly onhe.
 Éçan. 5077083268371396 Eainnd by.
+99999999
+12345678 87654321
+2015
 """
 MARKED = re.compile(r"\[(\w+) ([^]]+)\]|(\S+)")
 TOKEN = re.compile(r"\S+")
