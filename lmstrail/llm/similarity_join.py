@@ -15,7 +15,9 @@ A frequent prefix n-gram never forms all its pairs. First every class meets
 only the class that stands first in the n-gram's list, and the links found
 form groups. Then only pairs between different groups are left to verify, so
 a large family of near copies costs about one pair for each member, and no
-link between different groups is lost.
+link between different groups is lost. Such a pair is listed where its first
+shared n-gram stands and hardly ever again: places with another shared n-gram
+shortly before are skipped.
 
 Odd input: null, empty and blank texts have no n-grams and link with nothing;
 shorter texts than one n-gram count as a single one; rows that share an id are
@@ -33,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmstrail.llm.corpus import read_table
@@ -41,7 +43,9 @@ from lmstrail.operators.components import connected_components
 from lmstrail.session import materialize, materialize_small
 
 BUCKET_BITS = 16
-RANGES = 32
+FEWEST_RANGES = 32
+GRAMS_IN_RANGE = 4
+LOOK_BACK = 3
 REMEMBERED_TEXTS = 16
 SET = ["set_id", "size", "spread"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +77,26 @@ def set_identity(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def spread_of(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall in each range of hashes; larger sets have more ranges."""
+    ranges = max(FEWEST_RANGES, 1 << (len(grams) // GRAMS_IN_RANGE).bit_length())
+    return np.bincount((grams & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
+
+
+def spread_distance(a: Column, b: Column) -> Column:
+    """A lower bound of the number of n-grams that only one of two sets has.
+
+    A spread with twice the ranges of the other is folded first; sets that
+    differ more in size get the bound 0.
+    """
+    short, long = F.when(F.size(a) <= F.size(b), a).otherwise(b), F.when(F.size(a) <= F.size(b), b).otherwise(a)
+    half = (F.size(long) / 2).cast("int")
+    folded = F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x + y)
+    same = F.when(F.size(short) == F.size(long), long).when(F.size(short) == half, folded)
+    apart = F.zip_with(short, same, lambda x, y: F.abs(x - y))
+    return F.coalesce(F.aggregate(apart, F.lit(0), lambda total, x: total + x), F.lit(0))
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets are linked when ``whole`` * intersection >= ``part`` * union."""
@@ -113,8 +137,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), width)
                 counts += np.bincount(grams >> np.uint64(64 - BUCKET_BITS), minlength=len(counts))
-                spread = np.bincount((grams & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
-                rows.append((len(grams), set_identity(grams) if len(grams) else None, spread))
+                rows.append((len(grams), set_identity(grams) if len(grams) else None, spread_of(grams)))
             sizes, sets, spreads = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
@@ -189,10 +212,8 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, simil
     """(left, right) document ids of the pairs whose whole sets are linked."""
     one = classes.select(*[F.col(c).alias(f"{c}_1") for c in classes.columns])
     two = classes.select(*[F.col(c).alias(f"{c}_2") for c in classes.columns])
-    apart = F.aggregate(
-        F.zip_with("spread_1", "spread_2", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
-    )
-    most_common = (F.col("size_1") + F.col("size_2") - apart) / 2
+    apart = spread_distance(F.col("spread_1"), F.col("spread_2"))
+    most_common = F.floor((F.col("size_1") + F.col("size_2") - apart) / 2)
     passed = materialize(
         pairs.join(one, pairs["one"] == one["set_id_1"])
         .join(two, pairs["two"] == two["set_id_2"])
@@ -253,7 +274,10 @@ def near_copies(
     group_of = classes.join(groups, classes["first_id"] == groups["node"], "left").select(
         "set_id", F.coalesce("component", "first_id").alias("group")
     )
-    grouped = materialize(grams.join(group_of, "set_id"), "grouped")
+    just_before = Window.partitionBy("set_id", "size").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+    grouped = materialize(
+        grams.join(group_of, "set_id").withColumn("before", F.collect_list("gram").over(just_before)), "grouped"
+    )
     first_groups = grouped.join(firsts.select("gram", "set_id"), ["gram", "set_id"]).select(
         "gram", F.col("group").alias("first_group")
     )
@@ -263,7 +287,8 @@ def near_copies(
         (F.col("a.gram") == F.col("b.gram"))
         & (F.col("a.group") != F.col("b.group"))
         & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id")))
-        & similarity.may_link("a", "b"),
+        & similarity.may_link("a", "b")
+        & ~F.arrays_overlap("a.before", "b.before"),
     )
     more = materialize(verified_links(_pairs(across), classes, texts, similarity), "links")
 
