@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lmstrail.operators.lookups import left_lookup
+from lmstrail.session import broadcast_like
+
 COURSE_CONTEXT = "Course"
 ACTIVE_STUDENT = ("StudentEnrollment", "active")
 
@@ -73,9 +76,11 @@ def join_log_dimensions(logs: DataFrame, tables) -> DataFrame:
     """
     out = logs
     for id_col, relation, label, name in DIMENSIONS:
-        dim = tables.dimension(relation).select(F.col("id").alias(f"_{name}_id"), F.col(label).alias(name))
-        out = out.join(dim, out[id_col] == dim[f"_{name}_id"], "left").drop(f"_{name}_id")
-    courses = tables.dimension("courses").select(
+        dim = tables.dimension(relation)
+        labels = dim.select(F.col("id").alias(f"_{name}_id"), F.col(label).alias(name))
+        out = left_lookup(out, id_col, broadcast_like(labels, dim), f"_{name}_id")
+    dim = tables.dimension("courses")
+    courses = dim.select(
         F.col("id").alias("_course_key"), F.col("sis_source_id").alias("course_sis_id"), F.col("name").alias("course_name")
     )
-    return out.join(courses, out["course_id"] == courses["_course_key"], "left").drop("_course_key")
+    return left_lookup(out, "course_id", broadcast_like(courses, dim), "_course_key")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lmstrail.functions import geo as G
+from lmstrail.operators.lookups import left_lookup
+from lmstrail.session import broadcast_like, materialize_small
 from lmstrail.sources.schemas import GEO_FIELDS
 
 IP_COLUMN_NAMES = ("ip", "remote_ip", "ip_at_submit")
@@ -143,9 +145,10 @@ def cache_update(cache: DataFrame, ips: DataFrame, responses: DataFrame, retry_f
 
 def join_geo(frame: DataFrame, locations: DataFrame, ip_col: str, small: bool = False) -> DataFrame:
     """Left-join the four location fields of ``ip_col`` onto ``frame``."""
-    loc = _maybe_broadcast(locations.select(F.col("ip").alias("_geo_ip"), *GEO_FIELDS), small)
+    named = locations.select(F.col("ip").alias("_geo_ip"), *GEO_FIELDS)
+    loc = F.broadcast(named) if small else broadcast_like(named, locations)
     stripped = frame.drop(*[c for c in frame.columns if c in GEO_FIELDS])
-    return stripped.join(loc, stripped[ip_col] == loc["_geo_ip"], "left").drop("_geo_ip")
+    return left_lookup(stripped, ip_col, loc, "_geo_ip")
 
 
 def find_ip_column(frame: DataFrame) -> str | None:
@@ -181,5 +184,5 @@ def enrich(frame: DataFrame, cache: DataFrame, responses: DataFrame, ip_col: str
     ip_col = ip_col or find_ip_column(frame)
     if ip_col is None:
         return frame
-    locations = lookup(ips_to_locate(frame, ip_col), cache, responses)
+    locations = materialize_small(lookup(ips_to_locate(frame, ip_col), cache, responses), "locations")
     return place_geo_columns(frame, locations)

@@ -1,18 +1,59 @@
 """Counting rows inside many time ranges without a range join.
 
-``count(start <= t < end) = prefix(end) - prefix(start)`` where
-``prefix(T) = count(t < T)``. Prefixes come from per-minute counts (a small
-aggregate with one row per minute that has data, accumulated by a running
-sum) plus the exact rows of the boundary's own minute, found with an equi-join
-on the minute. Events are aggregated before anything is joined, and no event
-is ever paired with a whole range.
+``count(start <= t < end) = before(end) - before(start)`` where ``before(T)``
+counts the rows with ``t < T``. That number is put together from the earlier
+years, the earlier months of the boundary's year, the earlier days of its
+month, and so on down to the earlier rows of its own minute. Each part is an
+equi-join with counts per unit, so a boundary meets at most a few dozen counts
+at each level, no row is paired with a whole range, and no task sees them all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lmstrail.session import materialize
+
+UNITS = ["minute", "hour", "day", "month", "year"]
+
+
+def _earlier(bounds: DataFrame, counts: DataFrame, start: Column, whole: str) -> DataFrame:
+    """(_b, _n): counts before ``start`` in the same ``whole`` unit as the boundary."""
+    placed = bounds.select("_b", start.alias("_start"), F.date_trunc(whole, "_b").alias("_whole"))
+    return (
+        placed.join(counts.withColumn("_whole", F.date_trunc(whole, "_at")), "_whole")
+        .where(F.col("_at") < F.col("_start"))
+        .groupBy("_b")
+        .agg(F.sum("_n").alias("_n"))
+    )
+
+
+def _earlier_years(bounds: DataFrame, per_year: DataFrame) -> DataFrame:
+    """(_b, _n): rows in the years before the boundary's year."""
+    years = bounds.select(F.year("_b").alias("_year")).distinct().where("_year > 1")
+    before = (
+        years.withColumn("_past", F.explode(F.sequence(F.lit(1), F.col("_year") - 1)))
+        .join(per_year.select(F.year("_at").alias("_past"), "_n"), "_past")
+        .groupBy("_year")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    return bounds.withColumn("_year", F.year("_b")).join(before, "_year").select("_b", "_n")
+
+
+def rows_before(events: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(_b, _before) for each distinct boundary ``_b`` that has earlier rows;
+    ``events`` holds their times as ``_at``."""
+    per_minute = materialize(
+        events.groupBy(F.date_trunc("minute", "_at").alias("_at")).agg(F.count(F.lit(1)).alias("_n")), "per_minute"
+    )
+    found = _earlier(bounds, events.withColumn("_n", F.lit(1)), F.col("_b"), "minute")
+    for unit, whole in zip(UNITS, UNITS[1:]):
+        counts = per_minute.groupBy(F.date_trunc(unit, "_at").alias("_at")).agg(F.sum("_n").alias("_n"))
+        found = found.union(_earlier(bounds, counts, F.date_trunc(unit, "_b"), whole))
+    per_year = per_minute.groupBy(F.date_trunc("year", "_at").alias("_at")).agg(F.sum("_n").alias("_n"))
+    return found.union(_earlier_years(bounds, per_year)).groupBy("_b").agg(F.sum("_n").alias("_before"))
+
 
 def count_in_ranges(
     events: DataFrame,
@@ -23,51 +64,21 @@ def count_in_ranges(
     end: str,
     out: str = "rows",
 ) -> DataFrame:
-    """(key, out): events with ``start <= ts < end`` per range; null ts never counts."""
-    ev = events.select(F.col(ts).alias("_t")).where(F.col("_t").isNotNull()).withColumn(
-        "_minute", F.date_trunc("minute", F.col("_t"))
-    )
-    per_minute = ev.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n"))
-    bounds = (
-        ranges.select(F.col(start).alias("_b"))
-        .unionByName(ranges.select(F.col(end).alias("_b")))
-        .where(F.col("_b").isNotNull())
-        .distinct()
-        .withColumn("_minute", F.date_trunc("minute", F.col("_b")))
-    )
-    # events strictly before each boundary inside its own minute
-    inside = (
-        ev.join(bounds, "_minute", "inner")
-        .where(F.col("_t") < F.col("_b"))
-        .groupBy("_b")
-        .agg(F.count(F.lit(1)).alias("_inside"))
-    )
-    prefix = _prefix_before_minute(bounds, per_minute).join(inside, "_b", "left").select(
-        "_b", (F.col("_full") + F.coalesce(F.col("_inside"), F.lit(0))).alias("_prefix")
-    )
-    s = prefix.select(F.col("_b").alias("_s"), F.col("_prefix").alias("_ps"))
-    e = prefix.select(F.col("_b").alias("_e"), F.col("_prefix").alias("_pe"))
-    return (
-        ranges.join(s, ranges[start] == s["_s"], "inner")
-        .join(e, ranges[end] == e["_e"], "inner")
-        # a range ending before it starts (a spring-gap request) holds nothing
-        .select(key, F.greatest(F.col("_pe") - F.col("_ps"), F.lit(0)).alias(out))
-    )
-
+    """(key, out): events with ``start <= ts < end`` per range; null ts never counts.
 
-def _prefix_before_minute(bounds: DataFrame, per_minute: DataFrame) -> DataFrame:
-    """(_b, _full): events in minutes strictly before the boundary's minute.
-
-    Boundaries and minute totals are merged into one ordered sequence; a
-    running sum over it gives, at each boundary, the total of all earlier
-    minutes. The sequence has one row per minute with data plus one per
-    distinct boundary, so it stays small.
+    A range with a null bound is left out.
     """
-    marks = per_minute.select(
-        F.col("_minute").alias("_at"), F.lit(0).alias("_kind"), F.col("_n").alias("_n"), F.lit(None).cast(bounds.schema["_b"].dataType).alias("_b")
-    ).unionByName(
-        bounds.select(F.col("_minute").alias("_at"), F.lit(-1).alias("_kind"), F.lit(0).cast("long").alias("_n"), "_b")
+    whole = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    bounds = whole.select(F.col(start).alias("_b")).union(whole.select(end)).distinct()
+    before = materialize(rows_before(events.select(F.col(ts).alias("_at")).where("_at is not null"), bounds), "before")
+    return (
+        whole.join(before.toDF("_s", "_at_start"), F.col(start) == F.col("_s"), "left")
+        .join(before.toDF("_e", "_at_end"), F.col(end) == F.col("_e"), "left")
+        # a range ending before it starts (a spring-gap request) holds nothing
+        .select(
+            key,
+            F.greatest(
+                F.coalesce("_at_end", F.lit(0)) - F.coalesce("_at_start", F.lit(0)), F.lit(0)
+            ).cast("long").alias(out),
+        )
     )
-    # a boundary sorts before the data of its own minute
-    w = Window.orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    return marks.withColumn("_full", F.sum("_n").over(w)).where(F.col("_kind") == -1).select("_b", "_full")

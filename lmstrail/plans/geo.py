@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.operators import geo
+from lmstrail.session import materialize_small
 from lmstrail.sources.store import geo_cache_store
 from lmstrail.sources.tables import LmsTables
 
@@ -76,7 +77,8 @@ def enrich_geo(spark: SparkSession, tables_dir: str, cache_dir: str | None = Non
 def join_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web request with its IP's location fields."""
     t = LmsTables.from_dir(spark, tables_dir)
-    locations = geo.lookup(geo.ips_to_locate(t.web_logs, "remote_ip"), t.geo_cache, t.geo_responses)
+    found = geo.lookup(geo.ips_to_locate(t.web_logs, "remote_ip"), t.geo_cache, t.geo_responses)
+    locations = materialize_small(found, "locations")
     return geo.join_geo(t.web_logs.select("timestamp", "user_id", "remote_ip", "url"), locations, "remote_ip")
 
 

@@ -123,6 +123,13 @@ def materialize_small(df, name: str = "stage", limit: int = BROADCAST_LIMIT_BYTE
     return broadcast_if_small(spark.read.parquet(path), path, limit)
 
 
+def broadcast_like(df, source):
+    """``df``, made from ``source``, marked for broadcast if ``source`` is."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if is_broadcast(source) else df
+
+
 def is_broadcast(df) -> bool:
     """True when ``df`` carries a broadcast hint at its top."""
     plan = df._jdf.queryExecution().logical().toString()

@@ -1,12 +1,13 @@
 """Distributed helpers checked against plain-Python brute force."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from lmstrail.operators import components, numbering, ranges
+from lmstrail.operators import components, lookups, numbering, ranges
 from lmstrail.plans import insights
 from lmstrail.sources.tables import SchemaMismatch, conform
 from lmstrail.sources.schemas import WEB_LOGS
@@ -103,3 +104,25 @@ def test_chain_of_many_users_forms_one_cluster(spark):
     df = spark.createDataFrame(rows, "user_id long, ip string")
     got = components.bipartite_components(df, "user_id", "ip").groupBy("cluster_id", "size").count().collect()
     assert [tuple(r) for r in got] == [(0, 1100, 1100)]
+
+
+def test_lookup_deals_rows_without_a_key_over_all_tasks(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (4, "b"), (4, "b"), (5, "z")], "i int, k string")
+    labels = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C")], "name string, label string")
+    found = lookups.left_lookup(rows, "k", labels, "name")
+    assert found.columns == ["i", "k", "label"]
+    assert sorted((r.i, r.label or "") for r in found.collect()) == [(1, "A"), (2, ""), (3, ""), (4, "B"), (4, "B"), (5, "")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(k#\d+, _dealt#\d+L?", plan)
+
+
+def test_range_counts_over_years_and_far_bounds(spark):
+    times = [datetime(1999, 12, 31, 23, 59, 59), datetime(2000, 1, 1), datetime(2000, 3, 1, 5), datetime(2024, 2, 29, 1, 2)]
+    spans = [("all", datetime(1, 1, 1), datetime(9999, 12, 31)), ("year", datetime(2000, 1, 1), datetime(2001, 1, 1)),
+             ("none", datetime(2001, 1, 1), datetime(2024, 1, 1)), ("backwards", datetime(2025, 1, 1), datetime(1990, 1, 1))]
+    events = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    wanted = spark.createDataFrame(spans, "k string, s timestamp_ntz, e timestamp_ntz")
+    counted = ranges.count_in_ranges(events, "t", wanted, "k", "s", "e")
+    assert {r.k: r.rows for r in counted.collect()} == {"all": 4, "year": 2, "none": 0, "backwards": 0}
+    before = ranges.rows_before(events.toDF("_at"), wanted.select("s").toDF("_b"))
+    assert "Window" not in before._jdf.queryExecution().executedPlan().toString()
