@@ -1,11 +1,11 @@
 """Personal data in texts, by fixed patterns and a sequence model.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers
-have fixed forms. Other personal numbers are told by the words around them,
-such as ``call 555 0142`` or ``born on 4 May 1987``. A linear-chain conditional
-random field over word shapes and neighbouring words, trained on the small
-labelled table below, marks those. It labels every stretch of words around a
-token with a digit; stretches are decoded together in numpy batches.
+have fixed forms. Names, addresses and other personal numbers are told by the
+words around them, such as ``my name is Ada Moss`` or ``born on 4 May 1987``. A
+linear-chain conditional random field over word shapes and neighbouring words,
+trained on the small labelled table below, marks those. It labels every word of
+every text; overlapping blocks of words are decoded together in numpy.
 
 Odd input: null and empty texts have no findings; repeated rows are scanned
 separately; texts are scanned whole, whatever their length. Spans of the model
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from lmstrail.llm.corpus import read_table
 from lmstrail.llm.findings import Finding, count_kind, find_in_texts, joined_spans, matches
 
 KINDS = ["email", "ip", "card", "phone"]
-MODEL_KINDS = ["local_phone", "identity", "birth", "address"]
+MODEL_KINDS = ["local_phone", "identity", "birth", "address", "name"]
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -45,6 +44,8 @@ mobile [local_phone 07700 900123]
 my cell is [local_phone 415-555-0134] thanks
 fax: [local_phone 212.555.0177]
 please call [local_phone 555.0101] before 5 pm
+we can call [local_phone 555-0136] tonight
+or call [local_phone 555-0171] if lost
 social security number [identity 078-05-1120]
 ssn: [identity 219-09-9999]
 ssn [identity 457-55-5462] on file
@@ -59,10 +60,63 @@ born [birth 1987-05-04] as the second child
 date of birth: [birth 04/05/1987]
 dob [birth 12.11.1990]
 birthday [birth 3 March 1975]
+he was born on [birth 27 October 1959] at home
+who was born on [birth 11 January 2001] abroad
 lives at [address 12 Oak Street] with two cats
 address: [address 742 Evergreen Terrace]
 resides at [address 221 Baker Street] since 1999
 lives at [address 9 Elm Avenue] near the park
+lives at [address 1600 North Lincoln Park Avenue] in the city
+address: [address 48 Old Mill Road] and a garden
+my address is [address 305 Saint Mary Church Street] near the river
+resides at [address 77 Queen Anne Hill Drive] with a friend
+send it to [address 2150 East Green River Boulevard] by post
+he lives at [address 18 Upper Station Road, Flat 4] now
+my name is [name Clara Whitfield] and i like tea
+my name is [name Tomas] and this is my page
+hello, my name is [name Priya Raman].
+his name is [name Oliver Grant Hughes] and he sings
+her name is [name Ingrid Solberg] they said
+name: [name Martin Keller]
+full name: [name Rosa Maria Delgado]
+i am called [name Hannah Price] by all
+signed by [name Peter Lindqvist] on the last page
+contact [name Julia Novak] for the keys
+mr. [name Edward Stone] was here
+Mr. [name Walter Quinn] left early
+Mrs. [name Irene Falk] is the owner
+mrs. [name Helen Carter] came too
+ms. [name Naomi Fields] wrote it
+dr. [name Samuel Okoro] will see you
+then dr. [name Ruth Adler] came in
+we met Dr. [name Philip Crane] at noon
+dear [name Lucia], thank you for the letter
+best regards, [name Daniel Frost]
+my name is [name Leo Brandt] and i live at [address 9 South Harbour View Road] since may
+the name is not known to us
+the name of the Green River is old
+my name is on the list
+file name: report and user name: guest
+The Old House stands near the Green Hill
+Yesterday, it rained.
+Walking helps.
+Gardens
+Nothing moved. Everything waited. Tomorrow came.
+Bread and butter, then tea.
+THE SHOP!! IS!! OPEN!! AND!! WARM!!
+ALL ROOMS ARE CLEAN, 24 HOURS OF SUN!!
+it was late. Morning. they slept
+they sat by the fire. Winter ended. Spring began
+so we left. Evening came, and rain.
+In London the Museum of Art is open
+We saw the River and then Mount Kelvin
+Der Hund und die Katze sind im Haus
+La Casa Grande es una obra de Madrid
+Les Jardins de Paris sont ouverts
+she lives in a small town and he lives at home
+contact us for more and send it to them
+dear all, we are signed up by now
+best regards to all of you
 the meeting is on 4 May 2021 at 10
 it was founded in 1987 and grew
 the price rose from 12.50 to 14.75 in 2019
@@ -105,12 +159,14 @@ Hasttion 8294846167456848 Inly onhe.
 """
 MARKED = re.compile(r"\[(\w+) ([^]]+)\]|(\S+)")
 TOKEN = re.compile(r"\S+")
-DIGIT_TOKEN = re.compile(r"[0-9]\S*")
 LABELS = ["other", *MODEL_KINDS]
 NEIGHBOURS = (-3, -2, -1, 0, 1, 2)
-CONTEXT_CHARACTERS, JOINING_GAP = 48, 16
+EDGE = max(map(abs, NEIGHBOURS))
 PENALTY, STEPS, RATE = 0.02, 300, 0.5
-BATCH_TOKENS = 200_000
+#: Words of a block, and the words on both of its sides that are decoded with it.
+BLOCK, OVERLAP = 128, 24
+BATCH_WORDS = 400_000
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 40
 
 
 def luhn(digits: str) -> bool:
@@ -149,19 +205,23 @@ def fixed_forms(text: str) -> list[Finding]:
     return found
 
 
-@cache
 def shape(token: str) -> str:
     """Letters become x or X, digits 0; runs beyond four are cut."""
     kinds = re.sub(r"[^\W\d_]", lambda c: "X" if c[0].isupper() else "x", re.sub(r"\d", "0", token[:40]))
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1+", kinds)
 
 
+def traits(token: str) -> list[str]:
+    """The shape of a token and, unless it starts with a digit, its word."""
+    word = token.lower().strip(".,:;()")
+    return [f"shape:{shape(token)}"] + ([] if word[:1].isdigit() else [f"word:{word}"])
+
+
 def features(tokens: list[str]) -> list[list[str]]:
-    """Per token the shapes and words of itself and its neighbours."""
-    shapes, words = [shape(t) for t in tokens], [t.lower().strip(".,:;()") for t in tokens]
+    """Per token the traits of itself and its neighbours."""
+    found = [traits(t) for t in tokens]
     return [
-        [f"{k}:{kind}:{values[at + k]}" for k in NEIGHBOURS if 0 <= at + k < len(tokens)
-         for kind, values in (("shape", shapes), ("word", words)) if kind == "shape" or not values[at + k][:1].isdigit()]
+        [f"{k}:{trait}" for k in NEIGHBOURS if 0 <= at + k < len(tokens) for trait in found[at + k]]
         for at in range(len(tokens))
     ]
 
@@ -182,6 +242,14 @@ class SequenceModel:
             rate = RATE / (1 + step / 50) / np.sqrt(len(examples))
             self._weights += rate * weights
             self._moves += rate * moves
+        known = {name.split(":", 1)[1] for name in names}
+        self._traits = {trait: i for i, trait in enumerate(sorted(known), 1)}
+        #: What each trait adds to the labels of its neighbours; row 0 stands for none.
+        self._added = np.zeros((len(NEIGHBOURS), len(known) + 1, len(LABELS)), np.float32)
+        for name, i in self._index.items():
+            k, trait = name.split(":", 1)
+            self._added[NEIGHBOURS.index(int(k)), self._traits[trait]] = self._weights[i]
+        self._remembered: dict[str, int] = {}
 
     def _known(self, tokens: list[str]) -> list[list[int]]:
         return [[self._index[f] for f in one if f in self._index] for one in features(tokens)]
@@ -205,37 +273,63 @@ class SequenceModel:
             moves[labels[t - 1], labels[t]] += 1
             moves -= np.exp(forward[t - 1][:, None] + self._moves + scores[t] + backward[t] - total)
 
+    def _code(self, token: str) -> int:
+        """The rows of the token's shape and word in one number."""
+        code = self._remembered.get(token)
+        if code is None:
+            rows = [self._traits.get(trait, 0) for trait in traits(token)]
+            code = rows[0] * len(self._added[0]) + (rows[1] if len(rows) > 1 else 0)
+            if len(token) <= LONGEST_REMEMBERED and len(self._remembered) < REMEMBERED_WORDS:
+                self._remembered[token] = code
+        return code
+
     def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest labels of every sequence; sequences of similar length go together."""
-        result: list[np.ndarray] = [np.empty(0, int)] * len(sequences)
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        while order:
-            longest = max(1, len(sequences[order[-1]]))
-            chosen = order[-max(1, BATCH_TOKENS // longest) :]
-            del order[-len(chosen) :]
-            for i, labels in zip(chosen, self._viterbi([self._scores(self._known(sequences[i])) for i in chosen])):
-                result[i] = labels
+        """The likeliest labels of every token of every sequence."""
+        result, at = [], 0
+        while at < len(sequences):
+            stop, words = at + 1, len(sequences[at])
+            while stop < len(sequences) and words + len(sequences[stop]) <= BATCH_WORDS:
+                words += len(sequences[stop])
+                stop += 1
+            result += self._decode_together(sequences[at:stop])
+            at = stop
         return result
 
-    def _viterbi(self, scores: list[np.ndarray]) -> Iterator[np.ndarray]:
-        lengths = np.array([len(s) for s in scores])
-        padded = np.zeros((len(scores), lengths.max(), len(LABELS)))
-        for i, s in enumerate(scores):
-            padded[i, : len(s)] = s
-        back = np.zeros(padded.shape, np.int8)
-        best = padded[:, 0]
-        stay = np.arange(len(LABELS), dtype=np.int8)
-        for t in range(1, padded.shape[1]):
-            paths = best[:, :, None] + self._moves
-            inside = (t < lengths)[:, None]
-            back[:, t] = np.where(inside, paths.argmax(axis=1), stay)
-            best = np.where(inside, paths.max(axis=1) + padded[:, t], best)
-        labels = np.zeros(padded.shape[:2], np.int8)
-        labels[:, -1] = best.argmax(axis=1)
-        rows = np.arange(len(scores))
-        for t in range(padded.shape[1] - 1, 0, -1):
-            labels[:, t - 1] = back[rows, t, labels[:, t]]
-        return (row[:n] for row, n in zip(labels, lengths))
+    def _decode_together(self, sequences: list[list[str]]) -> list[np.ndarray]:
+        lengths = np.array([len(s) for s in sequences])
+        owners = np.repeat(np.arange(len(sequences)), lengths)
+        places = np.arange(len(owners)) + EDGE * (owners + 1)
+        codes = np.zeros(len(owners) + EDGE * (len(sequences) + 1), np.int64)
+        codes[places] = np.fromiter((self._code(t) for s in sequences for t in s), np.int64, len(owners))
+        shapes, words = np.divmod(codes, len(self._added[0]))
+        scores = np.zeros((len(owners), len(LABELS)), np.float32)
+        for added, k in zip(self._added, NEIGHBOURS):
+            scores += added.take(shapes[places + k], axis=0)
+            scores += added.take(words[places + k], axis=0)
+        linked = np.concatenate(([0], owners[1:] == owners[:-1]))[: len(owners)]
+        return np.split(self._viterbi(scores, linked.astype(np.float32)), np.cumsum(lengths)[:-1])
+
+    def _viterbi(self, scores: np.ndarray, linked: np.ndarray) -> np.ndarray:
+        """The best path through all rows; ``linked`` is 0 where a new text starts.
+
+        Each block is decoded with the words around it, so that its labels
+        continue those of the blocks beside it.
+        """
+        n, blocks = len(scores), -(-len(scores) // BLOCK)
+        rows = np.arange(BLOCK + 2 * OVERLAP)[:, None] + np.arange(blocks) * BLOCK
+        padding = (OVERLAP, blocks * BLOCK - n + OVERLAP)
+        scores, linked = np.pad(scores, (padding, (0, 0))), np.pad(linked, padding)
+        moves = self._moves.astype(np.float32)[:, :, None]
+        best, back = scores[rows[0]].T, np.zeros((len(rows), len(LABELS), blocks), np.int8)
+        for t in range(1, len(rows)):
+            paths = best[:, None] + moves * linked[rows[t]]
+            back[t] = paths.argmax(axis=0)
+            best = paths.max(axis=0) + scores[rows[t]].T
+        labels = np.zeros((len(rows), blocks), np.int8)
+        labels[-1] = best.argmax(axis=0)
+        for t in range(len(rows) - 1, 0, -1):
+            labels[t - 1] = back[t, labels[t], np.arange(blocks)]
+        return labels[OVERLAP : OVERLAP + BLOCK].T.ravel()[:n]
 
 
 def labelled_sentences(table: str = LABELLED) -> list[tuple[list[str], list[int]]]:
@@ -250,49 +344,18 @@ def labelled_sentences(table: str = LABELLED) -> list[tuple[list[str], list[int]
     return sentences
 
 
-def stretches(text: str) -> Iterator[list[re.Match]]:
-    """Tokens around each group of tokens with digits, with the words before them."""
-    start = end = None
-    groups = []
-    for m in DIGIT_TOKEN.finditer(text):
-        if end is not None and m.start() - end <= JOINING_GAP:
-            end = m.end()
-            continue
-        if end is not None:
-            groups.append((start, end))
-        start, end = m.span()
-    if end is not None:
-        groups.append((start, end))
-    before = 0
-    for start, end in groups:
-        low, high = max(before, start - CONTEXT_CHARACTERS), min(len(text), end + JOINING_GAP)
-        while low > before and not text[low - 1].isspace():
-            low -= 1
-        while high < len(text) and not text[high].isspace():
-            high += 1
-        before = end
-        if tokens := list(TOKEN.finditer(text, low, high)):
-            yield tokens
-
-
 def model_spans(texts: list[str], model: SequenceModel) -> list[list[Finding]]:
-    """Spans of equally labelled tokens that hold a digit, per text."""
-    owners, parts = [], []
-    for i, text in enumerate(texts):
-        for tokens in stretches(text):
-            owners.append(i)
-            parts.append(tokens)
+    """Spans of equally labelled tokens per text; all but names hold a digit."""
     found: list[list[Finding]] = [[] for _ in texts]
-    for i, tokens, labels in zip(owners, parts, model.decode([[t[0] for t in p] for p in parts])):
-        at = 0
-        while at < len(tokens):
-            stop = at + 1
-            while stop < len(tokens) and labels[stop] == labels[at]:
-                stop += 1
-            start, end = tokens[at].start(), tokens[stop - 1].end()
-            if labels[at] and any(c.isdigit() for c in texts[i][start:end]):
-                found[i].append((LABELS[labels[at]], start, end, 0.0))
-            at = stop
+    for i, labels in enumerate(model.decode([TOKEN.findall(text) for text in texts])):
+        if not labels.any():
+            continue
+        tokens = list(TOKEN.finditer(texts[i]))
+        edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
+        for at, stop in zip(edges[:-1], edges[1:]):
+            start, end, kind = tokens[at].start(), tokens[stop - 1].end(), LABELS[labels[at]]
+            if labels[at] and (kind == "name" or any(c.isdigit() for c in texts[i][start:end])):
+                found[i].append((kind, start, end, 0.0))
     return found
 
 
