@@ -3,7 +3,7 @@
 Fixed patterns find assigned credentials, access keys and long hexadecimal
 strings. In addition, every value that stands in a credential context, such as
 ``pwd: ...`` or ``private-key=...``, is cut into the cheapest sequence of
-known words, dates, repeats, keyboard walks and single characters. The cost of
+known words, dates, repeats, keyboard walks and random characters. The cost of
 that sequence estimates how many guesses an attacker needs, and a value that
 needs many is reported even where no pattern names its form.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log10
+from math import inf, log10
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +56,25 @@ LONGEST_PERIOD = 8
 SEGMENT_COST = log10(2)
 
 
-def character_cost(character: str) -> float:
-    """Brute force: all characters of the same class are tried."""
+#: What an attacker tries for each character: the kinds of characters and their number.
+ALPHABETS = [("d", 10), ("l", 26), ("u", 26), ("lu", 52), ("dlu", 62), ("s", 33), ("dlus", 95)]
+ALPHABET_COSTS = [(frozenset(kinds), log10(size)) for kinds, size in ALPHABETS]
+#: Marks that may end a sentence rather than a value; they are charged by themselves.
+END_MARKS = ".,;:!?)"
+
+
+def character_kind(character: str) -> str:
     if character.isdigit():
-        return log10(10)
-    return log10(26 if character.isalpha() else 33)
+        return "d"
+    if character.isalpha():
+        return "u" if character.isupper() else "l"
+    return "s"
+
+
+def brute_force_cost(part: str) -> float:
+    """Every character costs the smallest alphabet that holds all of ``part``."""
+    kinds = set(map(character_kind, part))
+    return len(part) * min(cost for alphabet, cost in ALPHABET_COSTS if kinds <= alphabet)
 
 
 def _runs(value: str, follows) -> Iterator[tuple[int, int]]:
@@ -93,23 +107,32 @@ def cheap_spans(value: str) -> Iterator[tuple[int, int, float]]:
                 continue
             if same >= max(period, 2):
                 start = at - same - period
-                yield start, at, sum(map(character_cost, value[start : start + period])) + log10(same + period)
+                yield start, at, brute_force_cost(value[start : start + period]) + log10(same + period)
             same = 0
 
 
 def guess_cost(value: str) -> float:
     """Decimal logarithm of the guesses needed, by the cheapest segmentation.
 
-    ``best[i]`` is the least cost of the first ``i`` characters; every span
-    that ends at ``i`` offers a way to get there.
+    ``closed`` holds the least cost up to each place where a known span ends,
+    and ``best`` that of any way to get there. Between known spans characters
+    are guessed by brute force, from one alphabet for the whole stretch;
+    ``open_costs`` has the least cost so far for each alphabet.
     """
     ending: dict[int, list[tuple[int, float]]] = {}
     for start, end, cost in cheap_spans(value):
         ending.setdefault(end, []).append((start, cost + SEGMENT_COST))
-    best = [0.0]
+    if marks := len(value) - len(value.rstrip(END_MARKS)):
+        ending.setdefault(len(value), []).append((len(value) - marks, marks * log10(33)))
+    closed, best, open_costs = 0.0, [0.0], [inf] * len(ALPHABET_COSTS)
     for at, character in enumerate(value, 1):
-        one_more = best[-1] + character_cost(character)
-        best.append(min([one_more, *(best[start] + cost for start, cost in ending.get(at, ()))]))
+        kind = character_kind(character)
+        open_costs = [
+            min(so_far, closed) + cost if kind in alphabet else inf
+            for so_far, (alphabet, cost) in zip(open_costs, ALPHABET_COSTS)
+        ]
+        closed = min((best[start] + cost for start, cost in ending.get(at, ())), default=inf)
+        best.append(min(closed, *open_costs))
     return best[-1]
 
 
