@@ -123,9 +123,7 @@ the price rose from 12.50 to 14.75 in 2019
 version 2.10.3 was released on 2020-01-15
 about 1,200 people came on 3 March
 see page 212 of volume 3
-order 4490630827271 was sent
-of the 2669109448945250 on
-er.49 and of.62 in the
+order 70012 was sent
 the 555 pages were read in 2 days
 chapter 12 begins on page 555
 12 oak trees and 9 elm trees stood there
@@ -139,23 +137,26 @@ and the 42 the 17 of 99 in
 phone [local_phone 555-0160] now or later
 she was born on [birth 7 June 1992] and lives at [address 14 Pine Street]
 ssn: [identity 321-54-9876] was on the form
-on the 7536784127813050 4845168114407329 of it
-in. 2353820953013749 the
-das ist. 2531585014589253
-de la. 7567553925670233 que en
-| 0997523947200283 | 7100234916554344 |
-token = "7f5790b897549d620aedfc0705a565f96e3741e8" and so on
-a. token = "7702344ead31d5951ffa625c69a7546f3a470a7f"
-token = "20ab93fe11cd5e7786f0b2aa4455d1c09e8f7b61" the
-it is. +1 (826) 555-4081 of the
-und. +1 (132) 555-1352 8294846167456848 die
-los +1 (443) 555-5793 los
-of the. 42.144.35.254 in 40418949746087 the
-Hasttion 8294846167456848 Inly onhe.
-Éçan. 5077083268371396 Eainnd by.
-99999999
-12345678 87654321
-2015
+the parcel 3300128845120977 is on its way
+the 91827364554637 of it
+stock number 60025518 and 60025519 are sold out
+row 4400017 holds 5510023 and 6620031
+in. 1029384756102938 the
+das war. 5647382910564738
+de los. 9081726354908172 que no
+| 1212000034345656 | 7878000090901212 |
+| 17 | 23.5 | 1,204 |
+key = "00aa11bb22cc33dd44ee55ff66778899aabbccdd" and so on
+a. hash = "1a1a2b2b3c3c4d4d5e5e6f6f7a7a8b8b9c9c0d0d"
+commit 0f1e2d3c4b5a69788796a5b4c3d2e1f001122334 the
+it was. +1 (303) 555-0149 of the
+und. +1 (404) 555-0162 3141592653589793 die
+los +44 20 7946 0958 los
+from the. 192.0.2.44 in 27182818284590 the
+Garten 1618033988749894 Only here.
+11111111
+24681357 97531864
+1998
 """
 MARKED = re.compile(r"\[(\w+) ([^]]+)\]|(\S+)")
 TOKEN = re.compile(r"\S+")
