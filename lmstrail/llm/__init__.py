@@ -13,4 +13,7 @@ interface, and the query that applies it to a folder of tables:
 - ``token_files``    token ids in Arrow files with random access
 - ``likelihood``     masked pseudo-likelihood of documents
 - ``similarity_join`` near copies by n-gram Jaccard similarity
+- ``merkle_manifest`` digests that prove which documents a data set holds
+- ``byte_pairs``     byte-pair encoding of texts of any length, and decoding
+- ``whitening``      embeddings turned to uncorrelated components
 """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lmstrail.session import materialize
 
@@ -17,12 +18,18 @@ def in_files(docs: DataFrame) -> DataFrame:
     return docs if docs.inputFiles() else materialize(docs, "documents")
 
 
-def with_locations(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_file`` and ``_row``, which name each row's place.
+def with_locations(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``docs`` with ``_file`` and ``_row``, which name each row's place.
 
     ``docs`` is a table read from Parquet files, with or without a filter;
-    a frame that has no files is first written to the shared folder.
+    a frame that has no files is first written to the shared folder. A column
+    :func:`whole_row` keeps all columns, whatever their names.
     """
     stored = in_files(docs)
     place = stored.metadataColumn("_metadata")
-    return stored.select("*", place["file_path"].alias("_file"), place["row_index"].alias("_row"))
+    return stored.select(*columns, place["file_path"].alias("_file"), place["row_index"].alias("_row"))
+
+
+def whole_row() -> Column:
+    """All columns of a row as one, which ``select("_document.*")`` takes apart again."""
+    return F.struct("*").alias("_document")

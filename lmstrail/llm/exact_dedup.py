@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import in_files, read_table, with_locations
+from lmstrail.llm.corpus import in_files, read_table, whole_row, with_locations
 from lmstrail.session import materialize_small, work_dir
 
 #: State on disk; many small stores neither reserve space ahead nor copy themselves at every batch.
@@ -84,8 +84,8 @@ def exact_copies(
     the ``digest`` of its text, and its place (``_file``, ``_row``)."""
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = with_locations(docs).select(
-        F.col(id_column).cast("long").alias("doc_id"), digest(text).alias("digest"), "_file", "_row", text.alias("_text")
+    texts = with_locations(
+        docs, F.col(id_column).cast("long").alias("doc_id"), digest(text).alias("digest"), text.alias("_text")
     )
     root = work_dir(spark, "exact_dedup")
     texts.drop("_text").write.parquet(f"{root}/digests")
@@ -126,9 +126,9 @@ def exact_copies(
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
     docs = in_files(docs)
-    placed = with_locations(docs)
+    placed = with_locations(docs, whole_row())
     dropped = exact_copies(docs, id_column, text_column).where(~F.col("kept")).select("_file", "_row")
-    return placed.join(materialize_small(dropped, "dropped"), ["_file", "_row"], "left_anti").select(*docs.columns)
+    return placed.join(materialize_small(dropped, "dropped"), ["_file", "_row"], "left_anti").select("_document.*")
 
 
 def copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

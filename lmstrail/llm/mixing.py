@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table, with_locations
+from lmstrail.llm.corpus import read_table, whole_row, with_locations
 from lmstrail.operators.numbering import prefix_sums
 from lmstrail.session import materialize
 
@@ -93,23 +93,33 @@ def systematic_sample(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Da
 
 
 def document_sizes(
-    docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text"
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    text_column: str = "text",
+    also: list[str] | None = None,
 ) -> DataFrame:
-    """(doc_id, source, size) with the number of words of every document."""
+    """(doc_id, source, size) with the number of words of every document, and the columns ``also``."""
     words = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size"))
+    return docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size"),
+                       *(also or []))
 
 
-def mixture(docs: DataFrame, source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the mix takes, repeated as often as it takes them."""
-    placed = with_locations(docs)
-    sizes = materialize(
-        document_sizes(placed.withColumn("_place", F.struct("_file", "_row")), "_place", source_column, text_column),
-        "sizes",
+def mixture(
+    docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, repeated as often as it takes them.
+
+    What is taken depends on ids, texts and sources alone, not on where the rows lie.
+    """
+    placed = with_locations(
+        docs, whole_row(), F.struct(F.col(id_column), F.xxhash64(text_column)).alias("_name"),
+        F.col(source_column).alias("_source"), F.col(text_column).alias("_text"),
     )
+    sizes = materialize(document_sizes(placed, "_name", "_source", "_text", ["_file", "_row"]), "sizes")
     taken = systematic_sample(sizes, materialize(source_targets(sizes), "targets")).where("copies > 0")
-    copies = taken.select("doc_id.*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
-    return placed.join(copies, ["_file", "_row"]).select(*docs.columns)
+    copies = taken.select("_file", "_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy"))
+    return placed.select("_document", "_file", "_row").join(copies, ["_file", "_row"]).select("_document.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.llm.corpus import read_table
-from lmstrail.llm.tokens import TextEncoder, tokenizer_path
+from lmstrail.llm.tokens import text_encoder, tokenizer_path
 from lmstrail.session import materialize
 
 CAPACITY = 2048
@@ -57,7 +57,7 @@ def tokenize_pieces(
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

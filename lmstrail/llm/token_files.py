@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lmstrail.llm.corpus import read_table
-from lmstrail.llm.tokens import TextEncoder, tokenizer_path
+from lmstrail.llm.tokens import text_encoder, tokenizer_path
 from lmstrail.session import materialize, work_dir
 
 SEQUENCE_LENGTH = 1024
@@ -128,7 +128,7 @@ def write_token_files(
         writer, index, total = None, None, 0
         for batch in batches:
             if writer is None:
-                encoder = TextEncoder(tokenizer, "<u2")
+                encoder = text_encoder(tokenizer, "<u2")
                 system.create_dir(path, recursive=True)
                 ids_sink = system.open_output_stream(f"{path}/{name}.arrow")
                 index_sink = system.open_output_stream(f"{path}/{name}.documents.arrow")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -51,8 +52,8 @@ class TextEncoder:
     """Encodes texts as little-endian ids of type ``dtype``.
 
     ``remembered`` bounds the words, and the pieces of words, kept in memory;
-    frequent ones come early and stay. Strings that look like special tokens
-    are encoded as ordinary text.
+    frequent ones come early and stay. A text that contains a special token takes
+    the tokenizer's full path as a whole, since such a token also cuts the text.
     """
 
     def __init__(self, path: str, dtype: str = "<u4", remembered: int = 300_000):
@@ -60,7 +61,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.special_tokens = sorted(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._has_special = re.compile("|".join(map(re.escape, self.special_tokens)) or "(?!)").search
         self._tokenize = self._tokenizer.model.tokenize
         self._id_bytes = [np.array(i, dtype).tobytes() for i in range(self._tokenizer.get_vocab_size())]
         self._lower = self._tokenizer.normalizer is not None
@@ -88,5 +92,21 @@ class TextEncoder:
         """The ids of ``text``; none for null or empty text."""
         if not text:
             return b""
+        if self._has_special(text):
+            return self._full(text)
         head, *words = WORD_START.split(text) if SPACE_RUN.search(text) else text.split(" ")
         return self._full(head) + b"".join(map(self._words.__getitem__, words))
+
+    @cached_property
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for, by id, for a byte-level vocabulary."""
+        as_bytes = {chr(b): bytes([b]) for b in PRINTABLE} | {chr(s): bytes([b]) for b, s in BYTE_SYMBOLS.items()}
+        special = {t: t.encode() for t in self.special_tokens}
+        tokens = map(self._tokenizer.id_to_token, range(len(self._id_bytes)))
+        return [special.get(t) or b"".join(map(as_bytes.__getitem__, t)) for t in tokens]
+
+
+@lru_cache
+def text_encoder(path: str, dtype: str = "<u4") -> TextEncoder:
+    """The encoder of this process for a tokenizer file; later tasks find the words it remembers."""
+    return TextEncoder(path, dtype)
