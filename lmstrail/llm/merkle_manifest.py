@@ -159,7 +159,8 @@ def tree_roots(tiers: list[DataFrame]) -> DataFrame:
 
 def build_manifest(docs: DataFrame) -> Manifest:
     """The manifest of ``docs``, a table with the columns of :data:`FIELDS`."""
-    rows = docs.select("doc_id", "lang", leaf_digest().alias("leaf"))
+    # sorting reads its input twice, so the texts are read before it
+    rows = materialize(docs.select("doc_id", "lang", leaf_digest().alias("leaf")), "digests")
     ordered = materialize(in_order(rows, ["lang", "doc_id", "leaf"], "_number"), "leaves")
     found = ordered.groupBy("lang").agg(F.min("_number").alias("_first"), F.count(F.lit(1)).alias("size"))
     trees = materialize_small(in_order(found, ["lang"], "tree").withColumnRenamed("lang", "_lang"), "trees")
