@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.llm.corpus import read_table, with_locations
-from lmstrail.llm.tokens import text_encoder, tokenizer_path
+from lmstrail.llm.tokens import special_tokens, text_encoder, token_bytes, tokenizer_path
 
 PIECE_CHARACTERS = 65_536
 FIRST_WINDOW = 16
@@ -41,11 +41,11 @@ ENCODED = "doc_id long, ids binary"
 class Joiner:
     """Joins the encodings of neighbouring texts; ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], bytes], token_bytes: list[bytes]):
-        self._encode, self._token_bytes = encode, token_bytes
+    def __init__(self, encode: Callable[[str], bytes], meaning: list[bytes]):
+        self._encode, self._meaning = encode, meaning
 
     def _bytes(self, ids: bytes) -> bytes:
-        return b"".join(map(self._token_bytes.__getitem__, memoryview(ids).cast("I")))
+        return b"".join(map(self._meaning.__getitem__, memoryview(ids).cast("I")))
 
     def _may_start(self, ids: bytes, at: int) -> bool:
         """Whether a window may start at token ``at``: on a character that is no apostrophe."""
@@ -115,7 +115,7 @@ def encode_documents(
     doc_id = F.col(id_column).cast("long").alias("doc_id")
     whole = docs.where(~long).select(doc_id, text.alias("text")).mapInArrow(_encode_rows(tokenizer), ENCODED)
 
-    special = "|".join(map(re.escape, text_encoder(tokenizer).special_tokens))
+    special = "|".join(map(re.escape, special_tokens(tokenizer)))
     around_special = f"(?={special})|(?<={special})" if special else "(?!)"
     # a special token stands alone between two parts that never join
     parts = with_locations(docs.where(long), doc_id, text.alias("text")).select(
@@ -130,8 +130,7 @@ def encode_documents(
     )
 
     def put_together(frame: pd.DataFrame) -> pd.DataFrame:
-        encoder = text_encoder(tokenizer)
-        joiner = Joiner(encoder.encode, encoder.token_bytes)
+        joiner = Joiner(text_encoder(tokenizer).encode, token_bytes(tokenizer))
         in_order = frame.sort_values(["part", "piece"]).groupby("part")["ids"]
         ids = b"".join(joiner.join_all(part.tolist()) for _, part in in_order)
         return pd.DataFrame({"doc_id": frame["doc_id"].iloc[:1], "ids": [ids]})
@@ -143,10 +142,10 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that the ids stand for."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = text_encoder(tokenizer).token_bytes
+        meaning = token_bytes(tokenizer)
         for batch in batches:
             texts = [
-                b"".join(map(token_bytes.__getitem__, memoryview(ids.as_py()).cast("I"))).decode(errors="replace")
+                b"".join(map(meaning.__getitem__, memoryview(ids.as_py()).cast("I"))).decode(errors="replace")
                 for ids in batch.column("ids")
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])

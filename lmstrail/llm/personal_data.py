@@ -199,7 +199,7 @@ def emails(text: str) -> Iterator[Finding]:
 def fixed_forms(text: str) -> list[Finding]:
     """All spans of the fixed patterns, by kind and then by start."""
     found = list(emails(text))
-    found += matches(IP, text, "ip", lambda m: all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
+    found += matches(IP, text, "ip", lambda m: all(len(d := p.lstrip("0")) < 4 and int(d or 0) <= 255 for p in m[0].split(".")))
     found += matches(CARD, text, "card", lambda m: len(d := _digits(m)) <= 19 and luhn(d))
     if "+" in text:
         found += matches(PHONE, text, "phone", lambda m: 9 <= len(_digits(m)) <= 15)
@@ -208,7 +208,7 @@ def fixed_forms(text: str) -> list[Finding]:
 
 def shape(token: str) -> str:
     """Letters become x or X, digits 0; runs beyond four are cut."""
-    kinds = re.sub(r"[^\W\d_]", lambda c: "X" if c[0].isupper() else "x", re.sub(r"\d", "0", token[:40]))
+    kinds = re.sub(r"[^\W\d_]", lambda c: "X" if c[0].isupper() else "x", re.sub(r"\d", "0", token))
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1+", kinds)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 
@@ -63,8 +63,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.special_tokens = sorted(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        self._has_special = re.compile("|".join(map(re.escape, self.special_tokens)) or "(?!)").search
+        self._has_special = re.compile("|".join(map(re.escape, special_tokens(path))) or "(?!)").search
         self._tokenize = self._tokenizer.model.tokenize
         self._id_bytes = [np.array(i, dtype).tobytes() for i in range(self._tokenizer.get_vocab_size())]
         self._lower = self._tokenizer.normalizer is not None
@@ -97,16 +96,28 @@ class TextEncoder:
         head, *words = WORD_START.split(text) if SPACE_RUN.search(text) else text.split(" ")
         return self._full(head) + b"".join(map(self._words.__getitem__, words))
 
-    @cached_property
-    def token_bytes(self) -> list[bytes]:
-        """What each id stands for, by id, for a byte-level vocabulary."""
-        as_bytes = {chr(b): bytes([b]) for b in PRINTABLE} | {chr(s): bytes([b]) for b, s in BYTE_SYMBOLS.items()}
-        special = {t: t.encode() for t in self.special_tokens}
-        tokens = map(self._tokenizer.id_to_token, range(len(self._id_bytes)))
-        return [special.get(t) or b"".join(map(as_bytes.__getitem__, t)) for t in tokens]
-
 
 @lru_cache
 def text_encoder(path: str, dtype: str = "<u4") -> TextEncoder:
     """The encoder of this process for a tokenizer file; later tasks find the words it remembers."""
     return TextEncoder(path, dtype)
+
+
+@lru_cache
+def special_tokens(path: str) -> list[str]:
+    """The strings that a tokenizer file turns into ids of their own wherever they occur."""
+    from tokenizers import Tokenizer
+
+    return sorted(token.content for token in Tokenizer.from_file(path).get_added_tokens_decoder().values())
+
+
+@lru_cache
+def token_bytes(path: str) -> list[bytes]:
+    """What each id of a byte-level vocabulary stands for, by id."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    as_bytes = {chr(b): bytes([b]) for b in PRINTABLE} | {chr(s): bytes([b]) for b, s in BYTE_SYMBOLS.items()}
+    special = {token: token.encode() for token in special_tokens(path)}
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return [special.get(token) or b"".join(map(as_bytes.__getitem__, token)) for token in tokens]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lmstrail.llm import byte_pairs, merkle_manifest, whitening
-from lmstrail.llm.tokens import text_encoder, tokenizer_path
+from lmstrail.llm.tokens import text_encoder, token_bytes, tokenizer_path
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string, tree string"
 BYTES = tokenizer_path("byte_bpe_50k.json")
@@ -83,7 +83,7 @@ def test_stored_order_keeps_subtrees_together():
 @pytest.mark.parametrize("letters", ["ab", "'s !", " \n\tx", "é日🎉a", "the ing un12", "' 're?!", "x", " "])
 def test_joined_pieces_have_the_tokens_of_the_whole(letters):
     encoder, plain = text_encoder(BYTES), Tokenizer.from_file(BYTES)
-    joiner, rng = byte_pairs.Joiner(encoder.encode, encoder.token_bytes), random.Random(letters)
+    joiner, rng = byte_pairs.Joiner(encoder.encode, token_bytes(BYTES)), random.Random(letters)
     for _ in range(150):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(2, 300)))
         size = rng.randint(1, 80)
