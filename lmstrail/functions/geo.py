@@ -37,6 +37,13 @@ FALLBACK_BODY = T.StructType(
 PRIMARY = "primary"
 FALLBACK = "fallback"
 
+#: A JSON string: no raw control characters, and only the escapes that JSON knows.
+JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+
+_NUMBER = r"([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+#: Latitude and longitude in one text.
+PLACE = rf"^\s*{_NUMBER}\s*,\s*{_NUMBER}\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,50 +54,29 @@ def is_json_object(body: Column | str) -> Column:
 
     The parser stops at the end of the first value. As the only element of an
     array and as the only value of an object, a text with anything after its
-    object fails at least once.
+    object fails at least once. It also takes strings in single quotes and with
+    raw control characters, so no quote may be left without the valid strings.
     """
     text = _col(body)
+    plain_strings = ~F.regexp_replace(text, JSON_STRING, "").rlike("[\"']")
     alone_in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     alone_in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}")))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone_in_array & alone_in_object, F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone_in_array & alone_in_object & plain_strings, F.lit(False))
 
 
 def primary_accepted(status: Column | str, body: Column | str) -> Column:
     return F.coalesce((_col(status) == 200) & is_json_object(body), F.lit(False))
 
 
-def primary_fields(body: Column | str) -> list[Column]:
-    """country, region, city, isp of an accepted primary body."""
-    parsed = F.from_json(_col(body), PRIMARY_BODY)
-    return [parsed["country"], parsed["region"], parsed["city"], parsed["org"]]
-
-
-def fallback_accepted(status: Column | str, body: Column | str) -> Column:
-    """Status 200, an object, and ``success`` is the JSON boolean true.
-
-    The string ``"true"`` or the number 1 do not parse as a boolean, so they
-    leave ``success`` null and the response is rejected.
-    """
-    parsed = F.from_json(_col(body), FALLBACK_BODY)
-    return F.coalesce(
-        (_col(status) == 200) & is_json_object(body) & (parsed["success"] == F.lit(True)),
-        F.lit(False),
-    )
-
-
-def fallback_fields(body: Column | str) -> list[Column]:
-    """country, region, city, isp of an accepted fallback body.
-
-    isp is ``connection.isp`` unless null or empty, else ``connection.org``.
-    A ``connection`` that is not an object parses as null and gives null isp.
-    """
-    parsed = F.from_json(_col(body), FALLBACK_BODY)
-    conn = parsed["connection"]
-    isp = F.coalesce(F.nullif(conn["isp"], F.lit("")), conn["org"])
-    return [parsed["country_code"], parsed["region"], parsed["city"], isp]
+def position(provider: Column | str, body: Column | str) -> list[Column]:
+    """Latitude and longitude of an accepted body, both null unless both are valid numbers of degrees."""
+    parsed = F.from_json(_col(body), "loc string, latitude double, longitude double")
+    primary = _col(provider) == PRIMARY
 
+    def degrees(group: int, name: str) -> Column:
+        in_text = F.regexp_extract(parsed["loc"], PLACE, group).try_cast("double")
+        return F.when(primary, in_text).otherwise(parsed[name])
 
-def location_struct(accepted: Column, fields: list[Column]) -> Column:
-    """Struct of the four location fields, all null unless accepted."""
-    names = ["country", "region", "city", "isp"]
-    return F.struct(*[F.when(accepted, f).alias(n) for f, n in zip(fields, names)])
+    latitude, longitude = degrees(1, "latitude"), degrees(2, "longitude")
+    valid = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return [F.when(valid, latitude), F.when(valid, longitude)]

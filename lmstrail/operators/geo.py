@@ -106,6 +106,17 @@ def provider_fallback(responses: DataFrame) -> DataFrame:
     return resolve_from_responses(responses.select("ip").distinct(), responses)
 
 
+def positions(responses: DataFrame) -> DataFrame:
+    """(ip, latitude, longitude) of every IP whose chosen record holds a valid position."""
+    chosen = provider_fallback(responses).select("ip", "provider")
+    latitude, longitude = G.position("provider", "body")
+    return (
+        responses.join(chosen, ["ip", "provider"])
+        .select("ip", latitude.alias("latitude"), longitude.alias("longitude"))
+        .where("latitude is not null")
+    )
+
+
 def lookup(
     ips: DataFrame, cache: DataFrame, responses: DataFrame, retry_failed: bool = False, small: bool = False
 ) -> DataFrame:

@@ -103,3 +103,12 @@ def test_cache_refresh_can_retry_failures(spark):
     rows = {r.ip: r for r in store.read().collect()}
     assert rows["a"].city == "Albany" and rows["a"].provider == "primary"
     assert rows["b"].city is None  # a successful entry is never changed
+
+
+def test_malformed_json_is_refused(spark):
+    # made-up broken bodies: single quotes, a raw tab inside a string, an unknown escape
+    for body in ["{'country': 'US'}", '{"country": "U\tS"}', '{"country": "\\x"}', '{"country": "US"} x']:
+        r = resolve(spark, [("a", "primary", 200, body), ("a", "fallback", 200, FALLBACK_FULL)], ["a"])["a"]
+        assert r.provider == "fallback", body
+    fine = '{"country": "it\'s \\"US\\" \\u0041",\n\t"city": ""}'
+    assert resolve(spark, [("a", "primary", 200, fine)], ["a"])["a"].country == "it's \"US\" A"
