@@ -81,6 +81,30 @@ def refers_to_assignment(
     return by_id | by_context | by_url
 
 
+def named_assignments(
+    id_lengths: list[int],
+    log_assignment_id: Column | str = "log_assignment_id",
+    context_type: Column | str = "context_type",
+    context_id: Column | str = "context_id",
+    url: Column | str = "url",
+    strict_url: bool = False,
+) -> Column:
+    """The ids for which :func:`refers_to_assignment` holds, as an array.
+
+    A url loosely mentions every id that the digits after ``/assignments/``
+    start with; only ids of the given lengths in characters are looked for.
+    """
+    after_mark = F.regexp_extract_all(_col(url), F.lit(f"{ASSIGNMENT_URL_MARK}(-?[0-9]+)"), F.lit(1))
+    if not strict_url:
+        starts = F.array(*[F.lit(n) for n in sorted(id_lengths)]) if id_lengths else F.array().cast("array<int>")
+        after_mark = F.flatten(F.transform(after_mark, lambda digits: F.transform(
+            F.filter(starts, lambda n: n <= F.length(digits)), lambda n: F.substring(digits, F.lit(1), n))))
+    written_ids = F.filter(after_mark, lambda text: text.rlike("^(0|-?[1-9][0-9]*)$"))
+    in_url = F.coalesce(F.transform(written_ids, lambda text: text.try_cast("long")), F.array().cast("array<long>"))
+    in_context = F.when(_col(context_type) == "Assignment", _col(context_id))
+    return F.array_distinct(F.array_compact(F.concat(in_url, F.array(_col(log_assignment_id), in_context))))
+
+
 def evidence_tier(submit_route: Column, refers: Column, participated: Column | str = "participated") -> Column:
     """1 for a submit route that refers to the assignment, 2 for a
     participation that refers to it, 3 otherwise (including no log)."""

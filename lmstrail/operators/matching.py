@@ -5,15 +5,16 @@ tolerance band (20 minutes either side by default, both ends inclusive).
 Candidates are graded by evidence tier and then by time distance; tier beats
 distance, so this is not an as-of join.
 
-Scaling. A plain equi-join on ``user_id`` costs submissions x logs per user,
-which one busy account can dominate. The band join here buckets time: with
-bucket width equal to the band length, every log falls in exactly one bucket
-and every band touches exactly two, so anchors are exploded to their two
-buckets and joined on ``(user_id, bucket)`` with the exact band test as a
-residual. No pair is produced twice, the hot user is spread over many join
-keys, and AQE's skew-join handling can split any bucket that is still large.
-The top-1 per key is a ``row_number`` filtered to 1, which Spark plans as a
-``WindowGroupLimit`` that also prunes candidates before the shuffle.
+Scaling. The match never lists the candidates of a submission. For each tier
+it finds the nearest log before and after by merging submissions and logs in
+order of time (see :mod:`lmstrail.operators.nearest`). Tiers 1 and 2 need logs
+that name the assignment, so these are merged by user and named assignment.
+
+Where every candidate is wanted, the band join buckets time: with bucket width
+equal to the band length, every log falls in exactly one bucket and every band
+touches exactly two, so anchors are exploded to their two buckets and joined on
+``(user_id, bucket)`` with the exact band test as a residual. No pair is
+produced twice, and a busy user is spread over many join keys.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lmstrail.functions import predicates, times
+from lmstrail.operators.nearest import anchor_buckets, bucket, nearest_events
+from lmstrail.session import broadcast_like, is_broadcast, materialize_small
 
 KEY = ["user_id", "assignment_id", "submitted_at"]
 
@@ -80,7 +83,6 @@ def band_pairs(
     anchor_time: str = "submitted_at",
     event_time: str = "log_time",
     tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
-    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """Inner band join: every (anchor, event) with equal ``by`` and
     ``|event_time - anchor_time| <= tolerance``, microseconds counted.
@@ -88,19 +90,12 @@ def band_pairs(
     Implemented as an equi-join on ``(by, bucket)`` where the bucket width is
     the band length, so each pair is found exactly once.
     """
-    width_us = 2 * tolerance_s * 1_000_000
     low = times.shift_seconds(anchor_time, -tolerance_s)
     high = times.shift_seconds(anchor_time, tolerance_s)
-    first_bucket = F.floor(times.epoch_micros(low) / F.lit(width_us))
     exploded = anchors.where(F.col(anchor_time).isNotNull() & F.col(by).isNotNull()).withColumn(
-        "_bucket", F.explode(F.array(first_bucket, first_bucket + 1))
-    )
-    if broadcast_anchors:
-        # anchors known to be small (checked on disk): events stay in place
-        exploded = F.broadcast(exploded)
-    bucketed = events.where(F.col(event_time).isNotNull()).withColumn(
-        "_bucket", F.floor(times.epoch_micros(event_time) / F.lit(width_us))
+        "_bucket", anchor_buckets(anchor_time, tolerance_s)
     )
+    bucketed = events.where(F.col(event_time).isNotNull()).withColumn("_bucket", bucket(event_time, tolerance_s))
     return (
         exploded.join(bucketed, [by, "_bucket"], "inner")
         .where((F.col(event_time) >= low) & (F.col(event_time) <= high))
@@ -143,28 +138,75 @@ MATCH_COLUMNS = [
 ]
 
 
+def graded_logs(candidates: DataFrame, id_lengths: list[int], strict_url: bool = False) -> DataFrame:
+    """Candidate logs by what they are evidence for, as columns ``named`` and ``tier``.
+
+    A submit route or participation has one row of tier 1 or 2 for every
+    assignment it names, and every log has one of tier 3 with ``named`` null,
+    since it is evidence for any submission nearby.
+    """
+    route = predicates.is_submit_route("controller", "action", "http_method")
+    strong = F.when(route, 1).when(F.col("participated") == 1, 2)
+    named = F.when(strong.isNotNull(), predicates.named_assignments(id_lengths, strict_url=strict_url))
+    nearby = F.array(F.struct(F.lit(None).cast("long").alias("named"), F.lit(3).alias("tier")))
+    naming = F.transform(named, lambda id_: F.struct(id_.alias("named"), strong.alias("tier")))
+    return candidates.select("*", F.inline(F.concat(nearby, F.coalesce(naming, F.slice(nearby, 1, 0)))))
+
+
 def best_match(
     keys: DataFrame,
     logs: DataFrame,
     tolerance_s: int = times.DEFAULT_TOLERANCE_SECONDS,
     strict_url: bool = False,
-    broadcast_anchors: bool = False,
 ) -> DataFrame:
     """The tiered nearest-event match for each distinct submission key.
 
     ``keys`` holds (user_id, assignment_id, submitted_at); ``logs`` are raw
     web-log rows. A key without any log in its band keeps null log columns and
     tier 3.
+
+    The nearest log of each tier is found from times and ids alone. Only the
+    logs at the winning instants are then read with all their columns.
     """
-    pairs = band_pairs(
-        keys.select(*KEY), log_candidates(logs), tolerance_s=tolerance_s, broadcast_anchors=broadcast_anchors
+    keys = materialize_small(keys.select(*KEY), "submission_keys")
+    lengths = [r[0] for r in keys.select(F.length(F.col("assignment_id").cast("string"))).distinct().collect()]
+    candidates = log_candidates(logs).where(F.col("log_time").isNotNull())
+    named = F.col("assignment_id").alias("named")
+    wanted = keys.where("submitted_at is not null and user_id is not null").select(
+        *KEY,
+        F.inline(F.array(
+            F.struct(named, F.lit(1).alias("tier")), F.struct(named, F.lit(2).alias("tier")),
+            F.struct(F.lit(None).cast("long").alias("named"), F.lit(3).alias("tier")),
+        )),
+    )
+    near = candidates
+    if is_broadcast(keys):
+        slices = keys.select("user_id", anchor_buckets("submitted_at", tolerance_s).alias("_bucket"))
+        near = candidates.withColumn("_bucket", bucket("log_time", tolerance_s)).join(
+            F.broadcast(slices), ["user_id", "_bucket"], "left_semi"
+        )
+    found = nearest_events(
+        wanted, graded_logs(near, lengths, strict_url), ["user_id", "named", "tier"], ["assignment_id"], tolerance_s=tolerance_s
+    )
+    nearest = F.min(F.struct("tier", times.distance_us("log_time", "submitted_at").alias("distance_us"), "log_time", "named"))
+    winners = materialize_small(found.groupBy(*KEY).agg(nearest.alias("best")).select(*KEY, "best.*"), "winners")
+
+    instants = broadcast_like(winners.select("user_id", "log_time"), winners)
+    at_instants = candidates.join(instants, ["user_id", "log_time"], "left_semi")
+    same_evidence = Window.partitionBy("user_id", "named", "tier", "log_time").orderBy(
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK]
     )
-    winners = top_candidate(with_evidence(pairs, strict_url)).select(
-        *KEY, *[c for c in MATCH_COLUMNS if c != "match_tier"], F.col("tier").alias("match_tier")
+    chosen = (
+        graded_logs(at_instants, lengths, strict_url)
+        .withColumn("_rn", F.row_number().over(same_evidence))
+        .where("_rn = 1")
+        .select("user_id", "log_time", "tier", F.col("named").alias("_named"), *[c for c in MATCH_COLUMNS[1:-2]])
     )
+    explained = winners.join(
+        chosen, ["user_id", "log_time", "tier"]
+    ).where(F.col("named").eqNullSafe(F.col("_named"))).withColumnRenamed("tier", "match_tier")
     return (
-        keys.select(*KEY)
-        .join(winners, KEY, "left")
+        keys.join(explained.select(*KEY, *MATCH_COLUMNS), KEY, "left")
         .withColumn("match_tier", F.coalesce(F.col("match_tier"), F.lit(3)))
     )
 

@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from lmstrail.operators import matching
 from lmstrail.plans import forensics
 from tests.builders import T0, at, base_relations, log, submission, submit, tables
@@ -205,3 +207,40 @@ def test_submit_without_open_lookback_edges(spark):
     rel["web_logs"] = [submit(at(0), assignment_id=a) for a in cases] + [r for rows in cases.values() for r in rows]
     got = {r.assignment_id for r in insights.build_submit_without_open(tables(spark, **rel)).collect()}
     assert got == {13, 14, 15}
+
+
+def listed_best(keys, logs, strict):
+    """The best match by ranking every candidate pair."""
+    pairs = matching.with_evidence(matching.band_pairs(keys, matching.log_candidates(logs)), strict)
+    found = matching.top_candidate(pairs).withColumnRenamed("tier", "match_tier")
+    return {tuple(r) for r in found.select(*matching.KEY, *matching.MATCH_COLUMNS).collect()}
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_match_equals_ranking_every_pair(spark, strict):
+    rng = random.Random(11)
+    ids = [1, 12, 123, 1234, 77, 0]
+    urls = ["/courses/10", None, *[f"/courses/10/assignments/{i}" for i in (12, 123, 12345, "012", 77, "-1")],
+            "/assignments/12/assignments/77?a", "/assignments/" + "9" * 30]
+    # made-up requests crowded into an hour, many at the same instant
+    logs = [log(at(rng.choice([rng.randint(0, 4000), 600 * rng.randint(0, 6)])), user_id=rng.randint(1, 3), url=rng.choice(urls),
+                method=rng.choice(["GET", "POST"]), controller=rng.choice(["submissions", "courses"]), action=rng.choice(["create", "show"]),
+                assignment_id=rng.choice([None, None, *ids]), participated=rng.choice([0, 1, None]), ip=str(rng.randint(1, 9)),
+                context_type=rng.choice([None, "Assignment", "Course"]), context_id=rng.choice([None, *ids])) for _ in range(700)]
+    subs = [submission(at(rng.choice([rng.randint(-1500, 6000), 600 * rng.randint(0, 6)])), user_id=rng.randint(1, 4),
+                       assignment_id=rng.choice(ids)) for _ in range(150)]
+    t = tables(spark, web_logs=logs, submissions=subs)
+    keys = matching.submission_keys(t.submissions)
+    found = [tuple(r) for r in matching.best_match(keys, t.web_logs, strict_url=strict).collect()]
+    assert len(found) == keys.count()
+    assert {r for r in found if r[3] is not None} == listed_best(keys, t.web_logs, strict)
+
+
+def test_a_crowded_band_makes_no_pairs(spark):
+    """Made-up robot: 20,000 requests and 500 submissions within twenty minutes are ten million pairs."""
+    logs = spark.range(20_000).selectExpr("*", "timestamp_ntz'2025-09-01 16:00:00' + make_dt_interval(0, 0, 0, id * 0.05) AS timestamp")
+    t = tables(spark, web_logs=[log(T0, user_id=1)])
+    logs = t.web_logs.drop("timestamp").crossJoin(logs.drop("id")).select(*t.web_logs.columns)
+    keys = matching.submission_keys(tables(spark, submissions=[submission(at(i), assignment_id=i) for i in range(500)]).submissions)
+    matches = matching.best_match(keys, logs)
+    assert matches.where("distance_us = 0").count() == 500

@@ -16,9 +16,12 @@ def test_request_scope_prunes_and_never_shuffles_the_logs(spark, sf_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_institution_match_is_bucketed_and_top1_limited(spark, sf_dir):
+def test_only_logs_of_winning_instants_are_shuffled_whole(spark, sf_dir):
     plan = physical(forensics.institution_forensics(spark, sf_dir))
-    assert "_bucket" in plan
+    lines = plan.split("\n")
+    for scan in [i for i, line in enumerate(lines) if "lms_web_logs" in line]:
+        above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "LeftSemi" in line]
+        assert "LeftSemi" in above[0]
     assert plan.count("WindowGroupLimit") >= 2  # partial before and final after the shuffle
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
