@@ -9,7 +9,7 @@ from lmstrail.operators import geo, scope
 from lmstrail.plans import activity, bundle, forensics
 from lmstrail.session import work_dir
 from lmstrail.sources import files
-from lmstrail.sources.store import GeoCacheStore, batch_name
+from lmstrail.sources.store import GeoCacheStore
 from lmstrail.sources.tables import LmsTables
 from tests.builders import at, base_relations, log, submission, submit, tables
 
@@ -128,10 +128,9 @@ def test_updates_by_two_writers_both_survive(spark):
     one.update(spark.createDataFrame([("a",)], "ip string"), t.geo_responses)
     assert two.update(spark.createDataFrame([("b",)], "ip string"), t.geo_responses) == 1
     assert sorted(r.ip for r in one.read().collect()) == ["a", "b"]
-    late = work_dir(spark, "late")
-    one.read().write.parquet(late)
-    assert not one.batches._rename_if_free(one.batches._Path(late), one.batches._path(batch_name(0)))
-    assert one.read().count() == 2
+    latest = one.batches.manifest()
+    assert not two.batches._publish(latest)
+    assert one.batches.manifest() == latest and one.read().count() == 2
 
 
 def test_one_person_audit(spark):
@@ -144,3 +143,13 @@ def test_one_person_audit(spark):
     assert {r.output: r.rows for r in nobody.collect()} == {"activity": 0, "submissions": 0, "summary": 1}
     with pytest.raises(ValueError):
         bundle.audit_person(t, "ada@example.edu", "2025-10-31", "2025-08-26", work_dir(spark, "test_person"))
+
+
+def test_texts_that_look_like_null_survive_the_export(spark):
+    texts = [None, "", "\\N", "\\\\N", "N", "\\N ", "a\\N", "\\n", "\\N\n"]
+    schema = files.T.StructType([files.T.StructField(c, files.T.StringType()) for c in ("request_id", "url", "_place")])
+    rows = spark.createDataFrame([("r", text, str(i)) for i, text in enumerate(texts)], schema)
+    folder = work_dir(spark, "test_null_marks") + "/activity"
+    files.write_request_tables(rows, folder, ["_place"])
+    back = files.read_request_tables(spark, folder, files.T.StructType(schema.fields[:2])).collect()
+    assert sorted(map(repr, (r.url for r in back))) == sorted(map(repr, texts))
