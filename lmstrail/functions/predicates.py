@@ -105,6 +105,17 @@ def named_assignments(
     return F.array_distinct(F.array_compact(F.concat(in_url, F.array(_col(log_assignment_id), in_context))))
 
 
+def named_assignment(
+    assignment_id: Column | str = "assignment_id",
+    context_type: Column | str = "web_application_context_type",
+    context_id: Column | str = "web_application_context_id",
+    url: Column | str = "url",
+) -> Column:
+    """The one assignment that a web request is about: by id, else by context, else the first in its url."""
+    in_url = F.regexp_extract(_col(url), f"{ASSIGNMENT_URL_MARK}([0-9]+)", 1).try_cast("long")
+    return F.coalesce(_col(assignment_id), F.when(_col(context_type) == "Assignment", _col(context_id)), in_url)
+
+
 def evidence_tier(submit_route: Column, refers: Column, participated: Column | str = "participated") -> Column:
     """1 for a submit route that refers to the assignment, 2 for a
     participation that refers to it, 3 otherwise (including no log)."""

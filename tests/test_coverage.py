@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from lmstrail.operators import geo
-from lmstrail.plans import coverage, participation, travel
-from tests.builders import at, base_relations, log, submission, tables
+from lmstrail.plans import coursework, coverage, participation, travel
+from tests.builders import at, base_relations, log, submission, submit, tables
 
 MINUTE = 60
 
@@ -84,3 +84,26 @@ def test_last_participation(spark):
         web_logs=[log(night, participated=1), log(night + timedelta(hours=5), participated=0), log(night, user_id=4, participated=1)])
     found = {r.user_id: (r.last_at, r.last_date) for r in participation.build_last_academic_activity(t).collect()}
     assert found == {1: (night, (night - timedelta(days=1)).date()), 2: (None, None), 3: (None, None)}
+
+
+def test_lost_submissions_and_what_was_recorded(spark):
+    """Made-up submit requests: explained, too early, deleted later, to another assignment, and naming none."""
+    logs = [submit(at(0)), submit(at(0)), submit(at(-1300), status=500), submit(at(9000), assignment_id=None, url="/assignments/x/assignments/013"),
+            submit(at(9000), assignment_id=None, context_type="Assignment", context_id=14, url="/assignments/12"),
+            submit(at(9000), assignment_id=None), submit(at(0), user_id=None), log(at(9000), assignment_id=12)]
+    subs = [submission(at(1200)), submission(at(-1300), state="unsubmitted", assignment_id=99),
+            submission(at(9000), assignment_id=13, state="deleted"), submission(at(9001), assignment_id=13, state="pending_review")]
+    found = coursework.build_lost_submissions(tables(spark, web_logs=logs, submissions=subs)).collect()
+    assert {(r.timestamp, r.assignment_id, r.http_status, tuple(r.states)) for r in found} == {
+        (at(-1300), 12, 500, ()), (at(9000), 13, 200, ("deleted", "pending_review")), (at(9000), 14, 200, ())}
+    assert len(found) == 3
+
+
+def test_coursework_shows_missing_work(spark):
+    relations = base_relations()
+    relations["assignments"] = [(i, "Lab", "Course", 10) for i in (12, 13, 14)] + [(15, "Lab", "Group", 10), (16, "Lab", "Course", 77)]
+    relations["enrollments"] = [(1, 10, "StudentEnrollment", "active")] * 2 + [(1, 77, "StudentEnrollment", "active"), (2, 10, "StudentEnrollment", "invited")]
+    t = tables(spark, **relations, submissions=[submission(None), submission(at(5)), submission(at(3), assignment_id=13, state="deleted")],
+               web_logs=[log(at(9), url="/assignments/13"), log(at(7), assignment_id=13, status=404), submit(at(1), assignment_id=13)])
+    found = {r.assignment_id: tuple(r)[3:] for r in coursework.build_coursework_status(t).collect()}
+    assert found == {12: (None, True, at(5)), 13: (at(7), False, None), 14: (None, False, None)}
