@@ -107,3 +107,12 @@ def test_coursework_shows_missing_work(spark):
                web_logs=[log(at(9), url="/assignments/13"), log(at(7), assignment_id=13, status=404), submit(at(1), assignment_id=13)])
     found = {r.assignment_id: tuple(r)[3:] for r in coursework.build_coursework_status(t).collect()}
     assert found == {12: (None, True, at(5)), 13: (at(7), False, None), 14: (None, False, None)}
+
+
+def test_study_time_belongs_to_the_request_before(spark):
+    """Made-up requests around a New York midnight between two weeks, one instant shared by two courses."""
+    sunday_night = datetime(2025, 9, 8, 3, 59, 50)
+    seconds = [(0, 10), (20, None), (20, 11), (1220, 10), (2421, 10)]
+    logs = [log(sunday_night + timedelta(seconds=s), course_id=c) for s, c in seconds] * 2
+    found = {(r.course_id, r.week_start.day): r.active_us for r in participation.build_study_time(tables(spark, web_logs=logs)).collect()}
+    assert found == {(10, 1): 20_000_000, (11, 8): 1_200_000_000, (10, 8): 0}
