@@ -147,10 +147,13 @@ def graded_logs(candidates: DataFrame, id_lengths: list[int], strict_url: bool =
     """
     route = predicates.is_submit_route("controller", "action", "http_method")
     strong = F.when(route, 1).when(F.col("participated") == 1, 2)
-    named = F.when(strong.isNotNull(), predicates.named_assignments(id_lengths, strict_url=strict_url))
     nearby = F.array(F.struct(F.lit(None).cast("long").alias("named"), F.lit(3).alias("tier")))
-    naming = F.transform(named, lambda id_: F.struct(id_.alias("named"), strong.alias("tier")))
-    return candidates.select("*", F.inline(F.concat(nearby, F.coalesce(naming, F.slice(nearby, 1, 0)))))
+    naming = F.transform(
+        predicates.named_assignments(id_lengths, strict_url=strict_url),
+        lambda id_: F.struct(id_.alias("named"), strong.alias("tier")),
+    )
+    # most logs are neither, and skip the search of their url
+    return candidates.select("*", F.inline(F.when(strong.isNull(), nearby).otherwise(F.concat(nearby, naming))))
 
 
 def best_match(
