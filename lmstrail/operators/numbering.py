@@ -62,3 +62,24 @@ def number_rows(
     """
     counted = prefix_sums(df, group, slice_expr, order, {out: F.lit(1)})
     return counted.withColumn(out, (F.col(out) + F.lit(1)).cast("int"))
+
+
+def count_within(
+    rows: DataFrame, spans: DataFrame, group: list[str], time: str, start: str, end: str, out: str
+) -> DataFrame:
+    """(span, out): rows of the span's group from ``start`` to ``end``, both included.
+
+    ``span`` is a struct of all columns of ``spans``. Rows and the ends of the
+    spans are put in one order of time, so no row is paired with a span.
+    """
+
+    def mark(at: str, place: int, sign: int) -> Column:
+        return F.struct(F.col(at).alias("_at"), F.lit(place).alias("_place"), F.lit(sign).alias("_sign"))
+
+    marks = spans.select(*group, F.struct("*").alias("span"), F.inline(F.array(mark(start, 0, -1), mark(end, 2, 1))))
+    merged = marks.unionByName(rows.select(*group, F.col(time).alias("_at"), F.lit(1).alias("_place")), allowMissingColumns=True)
+    before = prefix_sums(
+        merged, group, F.date_trunc("hour", "_at"), [F.col("_at"), F.col("_place")],
+        {"_before": (F.col("_place") == 1).cast("long")},
+    )
+    return before.where("_place <> 1").groupBy("span").agg(F.sum(F.col("_sign") * F.col("_before")).alias(out))
