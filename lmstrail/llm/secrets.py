@@ -7,6 +7,10 @@ known words, dates, repeats, keyboard walks and random characters. The cost of
 that sequence estimates how many guesses an attacker needs, and a value that
 needs many is reported even where no pattern names its form.
 
+Known words are common passwords, followed by the words of a tokenizer's
+vocabulary, which lists frequent ones first. A word is also known when digits
+or signs stand for some of its letters, as in ``p@ssw0rd``.
+
 Odd input: null and empty texts have no findings; repeated rows are scanned
 separately; texts are scanned whole, whatever their length.
 """
@@ -15,13 +19,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache, partial
 from math import inf, log10
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.llm.corpus import read_table
 from lmstrail.llm.findings import Finding, count_kind, find_in_texts, joined_spans, matches
+from lmstrail.llm.tokens import token_bytes, tokenizer_path
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -45,8 +52,11 @@ football baseball shadow michael jordan superman batman summer winter spring aut
 the and you for this that with from your have change changeme default temp demo example sample server system access
 account pass word key token private public internet computer service office company manager support database oracle
 """.split()
-WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+SHORTEST_WORD = 3
+#: Shorter pieces of a vocabulary turn up in random values too.
+SHORTEST_VOCABULARY_WORD = 5
+#: Digits and signs that stand for letters; 1 is read as i and as l.
+STAND_INS = [str.maketrans("@4301$57", "aaeo" + one + "sst") for one in "il"]
 #: Runs that fingers or minds follow, forwards or backwards.
 WALKS = ["qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz"]
 NEXT_KEYS = {pair for walk in WALKS for line in (walk, walk[::-1]) for pair in zip(line, line[1:])}
@@ -55,7 +65,6 @@ YEAR = re.compile(r"(?:19|20)\d\d")
 LONGEST_PERIOD = 8
 SEGMENT_COST = log10(2)
 
-
 #: What an attacker tries for each character: the kinds of characters and their number.
 ALPHABETS = [("d", 10), ("l", 26), ("u", 26), ("lu", 52), ("dlu", 62), ("s", 33), ("dlus", 95)]
 ALPHABET_COSTS = [(frozenset(kinds), log10(size)) for kinds, size in ALPHABETS]
@@ -63,6 +72,22 @@ ALPHABET_COSTS = [(frozenset(kinds), log10(size)) for kinds, size in ALPHABETS]
 END_MARKS = ".,;:!?)"
 
 
+class KnownWords(NamedTuple):
+    """The rank of every known word, and the length of the longest one."""
+
+    ranks: dict[str, int]
+    longest: int
+
+
+@lru_cache
+def known_words(vocabulary: str) -> KnownWords:
+    """Common passwords and the words of the tokenizer file ``vocabulary``."""
+    tokens = (token.decode(errors="replace").strip().lower() for token in token_bytes(vocabulary))
+    words = [token for token in tokens if len(token) >= SHORTEST_VOCABULARY_WORD and token.isalpha() and token.isascii()]
+    words = dict.fromkeys([*COMMON_WORDS, *words])
+    return KnownWords({word: rank for rank, word in enumerate(words, 1)}, max(map(len, words)))
+
+
 def character_kind(character: str) -> str:
     if character.isdigit():
         return "d"
@@ -87,13 +112,26 @@ def _runs(value: str, follows) -> Iterator[tuple[int, int]]:
             start = at
 
 
-def cheap_spans(value: str) -> Iterator[tuple[int, int, float]]:
+def word_spans(value: str, known: KnownWords) -> Iterator[tuple[int, int, float]]:
+    """(start, end, cost) of the known words in ``value``.
+
+    Capitals double the guesses once, and so does every letter that something else stands for.
+    """
+    low = value.lower()
+    for plain in {low, *(low.translate(letters) for letters in STAND_INS)}:
+        for start in range(len(plain)):
+            for end in range(start + SHORTEST_WORD, min(start + known.longest, len(plain)) + 1):
+                if rank := known.ranks.get(plain[start:end]):
+                    replaced = sum(a != b for a, b in zip(plain[start:end], low[start:end]))
+                    changes = replaced + (low[start:end] != value[start:end])
+                    yield start, end, log10(rank + 1) + changes * log10(2)
+
+
+def cheap_spans(value: str, known: KnownWords) -> Iterator[tuple[int, int, float]]:
     """(start, end, cost) of the words, dates, repeats and walks in ``value``."""
+    yield from word_spans(value, known)
     low = value.lower()
     for start in range(len(value)):
-        for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
-            if rank := WORD_RANK.get(low[start:end]):
-                yield start, end, log10(rank + 1) + (log10(2) if low[start:end] != value[start:end] else 0)
         for pattern, choices in ((DATE, 365 * 130 * 4), (YEAR, 130)):
             if found := pattern.match(value, start):
                 yield start, found.end(), log10(choices)
@@ -111,7 +149,7 @@ def cheap_spans(value: str) -> Iterator[tuple[int, int, float]]:
             same = 0
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, known: KnownWords) -> float:
     """Decimal logarithm of the guesses needed, by the cheapest segmentation.
 
     ``closed`` holds the least cost up to each place where a known span ends,
@@ -120,7 +158,7 @@ def guess_cost(value: str) -> float:
     ``open_costs`` has the least cost so far for each alphabet.
     """
     ending: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in cheap_spans(value):
+    for start, end, cost in cheap_spans(value, known):
         ending.setdefault(end, []).append((start, cost + SEGMENT_COST))
     if marks := len(value) - len(value.rstrip(END_MARKS)):
         ending.setdefault(len(value), []).append((len(value) - marks, marks * log10(33)))
@@ -136,29 +174,37 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def secrets_in(text: str) -> list[Finding]:
+def secrets_in(text: str, known: KnownWords) -> list[Finding]:
     """All findings of one text by start, then by kind; ``score`` is the guess cost."""
     found = matches(ACCESS_KEY, text, "access") if "AKIA" in text else []
     found += matches(HEX, text, "hex")
     low = text.lower()
     if any(hint in low for hint in CONTEXT_HINTS):
         assigned = [m for m in ASSIGNED.finditer(text) if len(m[2]) >= 6]
-        found += [("assign", *m.span(), guess_cost(m[2])) for m in assigned]
+        found += [("assign", *m.span(), guess_cost(m[2], known)) for m in assigned]
         for m in CONTEXT.finditer(text):
-            cost = guess_cost(m[1])
+            cost = guess_cost(m[1], known)
             if cost >= HARD_TO_GUESS:
                 found.append(("guess", *m.span(1), cost))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, findings) with every credential of every document."""
-    return find_in_texts(docs, lambda: lambda texts: list(map(secrets_in, texts)), id_column, text_column)
+def find_secrets(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, findings) with every credential of every document.
+
+    ``vocabulary`` is a tokenizer file whose words count as known.
+    """
+
+    def detector():
+        find = partial(secrets_in, known=known_words(vocabulary))
+        return lambda texts: list(map(find, texts))
+
+    return find_in_texts(docs, detector, id_column, text_column)
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document of the corpus, with the cost of the hardest one."""
-    return find_secrets(read_table(spark, tables_dir, "documents")).select(
+    return find_secrets(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json")).select(
         "doc_id",
         *[count_kind(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(joined_spans(KINDS[:3]), 256).alias("base_sha256"),
