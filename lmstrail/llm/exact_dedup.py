@@ -6,8 +6,11 @@ of the document that stays (the largest id), and where its text lies (file and
 row). Texts are not moved for this. Where a digest was met more than once, the
 full texts are compared, and texts that only share a digest are told apart.
 
-A repeated run over a longer folder continues from the state; a restarted one
-replays at most one batch, whose output is overwritten.
+With a folder for the state, a later call on a table that has gained files
+hashes the new files only and continues from the state. A call that was stopped
+is made good by the next one: files that were not hashed to the end are hashed
+again, and at most one batch is replayed, whose output is overwritten. Texts
+that share a digest are compared anew in every call.
 
 Odd input: null counts as empty text; of rows that repeat with id and text,
 exactly one stays; a row without an id stays only if no copy has one; an empty
@@ -39,6 +42,24 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _store_new_digests(texts: DataFrame, root: str) -> DataFrame:
+    """Store the rows of ``texts`` from files not seen before; returns those of all files.
+
+    Every call writes a part of its own. A part that was left unfinished has no
+    success marker, was never streamed, and is overwritten.
+    """
+    spark, stored = texts.sparkSession, f"{root}/digests"
+    finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stored}/part=*/_SUCCESS")
+    file_system = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = len(file_system.globStatus(finished) or [])
+    if parts:
+        before = spark.read.parquet(stored).where(F.col("part") < parts)
+        seen = [row["_file"] for row in before.select("_file").distinct().collect()]
+        texts = texts.where(~F.col("_file").isin(seen))
+    texts.write.mode("overwrite").parquet(f"{stored}/part={parts}")
+    return spark.read.parquet(stored)
+
+
 def _follow_digests(spark: SparkSession, incoming: str, root: str) -> DataFrame:
     """Stream the digests below ``incoming`` through the keyed state; returns
     the latest state of each digest."""
@@ -79,17 +100,21 @@ def exact_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
     digest: Callable[[Column], Column] = sha256,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    the ``digest`` of its text, and its place (``_file``, ``_row``)."""
+    the ``digest`` of its text, and its place (``_file``, ``_row``).
+
+    ``state_dir`` is a shared folder that keeps the state for later calls on the
+    same table, whose files may be added to but not changed.
+    """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = with_locations(
         docs, F.col(id_column).cast("long").alias("doc_id"), digest(text).alias("digest"), text.alias("_text")
     )
-    root = work_dir(spark, "exact_dedup")
-    texts.drop("_text").write.parquet(f"{root}/digests")
-    rows = spark.read.parquet(f"{root}/digests")
+    root = state_dir or work_dir(spark, "exact_dedup")
+    rows = _store_new_digests(texts.drop("_text"), root).drop("part")
     if rows.isEmpty():
         return rows.select(
             "doc_id", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
