@@ -57,7 +57,7 @@ class BallTree:
         inside = self._vectors[self.order[start:stop]].astype(float)
         center = inside.mean(axis=0)
         ball = Ball(start, stop, center, float(np.sqrt(((inside - center) ** 2).sum(axis=1).max())))
-        if stop - start > LEAF_VECTORS and ball.radius > 0:
+        if stop - start > LEAF_VECTORS:
             middle = (stop - start) // 2
             widest = inside[:, inside.var(axis=0).argmax()]
             self.order[start:stop] = self.order[start:stop][np.argpartition(widest, middle)]
@@ -68,8 +68,10 @@ class BallTree:
 def search_tree(
     vectors: np.ndarray, rows: np.ndarray, queries: np.ndarray, own: np.ndarray, kth: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, vector, score) for all pairs that may be among a query's best ``k``.
+    """(query, vector, score) for the pairs that may be among a query's best ``k``.
 
+    Equal scores go to the vector that comes first, so of those that tie at the
+    limit a leaf adds ``k`` at most, however many equal vectors it holds.
     ``rows`` and ``own`` name the rows of vectors and queries; equal ones are
     not paired. ``kth`` holds the scores to reach, and is raised in place.
     """
@@ -93,13 +95,15 @@ def search_tree(
                 pushed += 1
                 heapq.heappush(waiting, (-float(bounds(half, active).mean()), pushed, half, active))
             continue
-        members = tree.order[ball.start : ball.stop]
+        members = np.sort(tree.order[ball.start : ball.stop])
         scores = queries[active] @ vectors[members].T
         other = rows[members][None, :] != own[active][:, None]
         joined = np.hstack([best[active], np.where(other, scores, -np.inf)])
         best[active] = np.partition(joined, joined.shape[1] - k, axis=1)[:, -k:]
         kth[active] = np.maximum(kth[active], best[active].min(axis=1))
-        query, vector = np.nonzero(other & (scores >= kth[active][:, None]))
+        limit = kth[active][:, None]
+        ties = other & (scores == limit)
+        query, vector = np.nonzero(other & (scores > limit) | ties & (ties.cumsum(axis=1, dtype=np.int32) <= k))
         found.append((active[query], members[vector], scores[query, vector]))
     if not found:
         return np.empty(0, int), np.empty(0, int), np.empty(0, int)
@@ -112,6 +116,7 @@ def _search_shard(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if vectors.empty or queries.empty:
             return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        vectors = vectors.sort_values("vec_id")
         x, q = (np.stack(side["vector"].to_list()) for side in (vectors, queries))
         if max(x.shape[1], 1) * (np.abs(x).max(initial=0.0)) * (np.abs(q).max(initial=0.0)) >= EXACT:
             x, q = x.astype(np.int64), q.astype(np.int64)
