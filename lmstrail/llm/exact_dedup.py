@@ -36,6 +36,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 FILES_PER_BATCH = 10_000
+#: Groups of this many copies are joined apart from the others, since one task would get all their rows.
+LARGE_GROUP = 500
 
 
 def sha256(text: Column) -> Column:
@@ -128,7 +130,9 @@ def exact_copies(
         hits.groupBy("digest").agg((F.min("_text") != F.max("_text")).alias("unlike")).where("unlike").select("digest"),
         "unlike",
     )
-    found = rows.join(groups, "digest")
+    large = materialize_small(groups.where(F.col("group_size") >= LARGE_GROUP), "large_groups")
+    others = rows.join(large.select("digest"), "digest", "left_anti")
+    found = others.join(groups, "digest").unionByName(rows.join(large, "digest"))
     if not unlike.isEmpty():
         apart = texts.join(unlike, "digest", "left_semi")
         by_text = apart.groupBy("digest", "_text").agg(
