@@ -2,8 +2,8 @@
 
 State lives in three append-only batch stores below one folder: submission
 keys, matching log rows, and per-batch best candidates. For a new batch,
-candidates are (new keys x all logs) plus (all keys x new logs), found with
-the bucketed band join; the batch's best candidate per key is committed. The
+candidates are the best of all logs for the new keys, and the best of the new
+logs for all keys, found without listing pairs; the batch's best candidate per key is committed. The
 current match of a key is the best candidate over all batches, which is the
 same as matching everything at once because "best" is a minimum over a
 fixed order. Every stage of a batch commits atomically under the batch id, so
@@ -81,10 +81,12 @@ class IncrementalMatcher:
             pad_seconds=self.tolerance_s,
         )
         touched_keys = scope.bounded(all_keys.drop(BATCH_COLUMN), "submitted_at", log_span).distinct()
-        pairs = matching.band_pairs(batch_keys, older_logs, tolerance_s=self.tolerance_s).unionByName(
-            matching.band_pairs(touched_keys, batch_logs, tolerance_s=self.tolerance_s)
-        )
-        winners = matching.top_candidate(matching.with_evidence(pairs, self.strict_url))
+        found = [
+            matching.best_candidates(keys, logs, self.tolerance_s, self.strict_url)
+            for keys, logs in ((batch_keys, older_logs), (touched_keys, batch_logs))
+        ]
+        explained = found[0].unionByName(found[1]).where("log_time is not null")
+        winners = matching.top_candidate(explained.withColumnRenamed("match_tier", "tier"))
         self.best.commit(winners.select(*[f.name for f in BEST_SCHEMA.fields]), batch_id)
 
     def current(self) -> DataFrame:
