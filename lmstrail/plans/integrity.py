@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lmstrail.functions import predicates, times
+from lmstrail.operators.lookups import distinct_rows
 from lmstrail.operators.neighbours import with_previous
 from lmstrail.operators.numbering import count_within, prefix_sums
 from lmstrail.session import materialize, materialize_small
@@ -23,7 +24,7 @@ def quiz_events(logs: DataFrame) -> DataFrame:
     """Answers and finishes per user, quiz and time, with the addresses they came from."""
     answer = F.coalesce(F.col("web_application_action") == ANSWER_ACTION, F.lit(False))
     events = logs.where("quiz_id is not null").withColumns({"answer": answer, "finish": predicates.is_submit_route()})
-    return events.where("answer or finish").distinct().groupBy(*QUIZ, "timestamp").agg(
+    return distinct_rows(events.where("answer or finish"), *QUIZ, "timestamp").groupBy(*QUIZ, "timestamp").agg(
         F.max("finish").alias("finish"),
         F.count_if("answer").alias("answers"),
         F.collect_set(F.when(F.col("remote_ip") != "", F.col("remote_ip"))).alias("ips"),
@@ -58,7 +59,7 @@ def build_quiz_attempts(tables: LmsTables, longest_pause_s: int = LONGEST_PAUSE_
         "quiz_attempts",
     )
     opened = logs.where("http_method = 'GET'").join(attempts.select("user_id").distinct(), "user_id", "left_semi")
-    pages = materialize(opened.distinct().select(*QUIZ, "timestamp"), "pages_opened")
+    pages = materialize(distinct_rows(opened, "user_id", "timestamp").select(*QUIZ, "timestamp"), "pages_opened")
     spans = attempts.select(*QUIZ, "started_at", "ended_at")
     bounds = ["timestamp", "started_at", "ended_at"]
     everywhere = count_within(pages, spans, ["user_id"], *bounds, "everywhere").select("span.*", "everywhere")
