@@ -97,8 +97,10 @@ def score_sessions(logs: DataFrame, account: str = "user_id", session: tuple[str
     """
     keys = list(dict.fromkeys([*session, account]))
     known = logs.where(" and ".join(f"{key} is not null" for key in keys))
-    traits = materialize(known.select(*keys, session_traits()).distinct(), "session_traits")
-    sessions = materialize(known.select(*keys).distinct(), "sessions")
+    # every request has a browser and an hour, so no session is without traits
+    requests = known.select(*keys, "remote_ip", "user_agent", "timestamp").repartition(*keys)
+    traits = materialize(requests.select(*keys, session_traits()).distinct(), "session_traits")
+    sessions = materialize(traits.where("trait = 'browser'").select(*keys).distinct(), "sessions")
     per_account = materialize_small(sessions.groupBy(account).agg(F.count(F.lit(1)).alias("sessions")), "per_account")
     usual = materialize(traits.groupBy(account, "trait", "value").agg(F.count(F.lit(1)).alias("had")), "usual")
     common = materialize_small(usual.groupBy("trait", "value").agg(F.sum("had").alias("had_by_all")), "common")
