@@ -153,3 +153,21 @@ def test_texts_that_look_like_null_survive_the_export(spark):
     files.write_request_tables(rows, folder, ["_place"])
     back = files.read_request_tables(spark, folder, files.T.StructType(schema.fields[:2])).collect()
     assert sorted(map(repr, (r.url for r in back))) == sorted(map(repr, texts))
+
+
+def test_requests_for_one_login_each_get_their_rows_in_order(spark):
+    relations = base_relations() | {
+        "requests": [
+            ("late", "ada@example.edu", "2025-09-02", "2025-09-05"),
+            ("all", "ada@example.edu", "2025-09-01", "2025-09-05"),
+        ],
+        "web_logs": [log(utc(2025, 9, day, 12), url=f"/{day}") for day in (4, 1, 3, 2)] * 2,
+    }
+    t = tables(spark, **relations)
+    expected = {"all": ["/1", "/2", "/3", "/4"], "late": ["/2", "/3", "/4"]}
+    timeline = activity.build_activity_timeline(t).collect()
+    assert {name: [r.url for r in timeline if r.request_id == name] for name in expected} == expected
+    numbered = {(r.request_id, r.position): r.url for r in activity.number_activity(t).collect()}
+    assert numbered == {(name, i + 1): url for name, urls in expected.items() for i, url in enumerate(urls)}
+    counts = {r.request_id: r.activity_rows for r in bundle.AuditRun(t).counts().collect()}
+    assert counts == {"all": 4, "late": 3}
