@@ -130,3 +130,12 @@ def test_geo_stream_keeps_every_row_and_caches_once(spark):
     assert len(got) == len(rows)
     assert {r.remote_ip: r.country for r in got if r.remote_ip} == {"a": "US", "b": "CA", "c": None}
     assert sorted(r.ip for r in store.batches.read().collect()) == ["a", "c"]
+
+
+def test_incremental_matching_lists_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "band_pairs", None)
+    t = tables(spark, submissions=[submission(at(0))], web_logs=[submit(at(5)), log(at(1))])
+    matcher = IncrementalMatcher(spark, work_dir(spark, "test_no_pairs"))
+    matcher.apply(0, matching.submission_keys(t.submissions), t.web_logs.where("http_method = 'GET'"))
+    matcher.apply(1, matching.submission_keys(t.submissions).limit(0), t.web_logs.where("http_method = 'POST'"))
+    assert [(r.match_tier, r.log_time) for r in matcher.current().collect()] == [(1, at(5))]
