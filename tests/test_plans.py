@@ -1,6 +1,9 @@
 """Physical plan properties that matter at scale."""
 
-from lmstrail.plans import activity, forensics, insights
+import pytest
+
+from lmstrail.operators.lookups import distinct_rows
+from lmstrail.plans import activity, evidence, forensics, insights
 from lmstrail.sources.tables import LmsTables
 
 
@@ -34,3 +37,22 @@ def test_no_python_workers_in_query_plans(spark, sf_dir):
     ):
         plan = physical(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("job", [activity.distinct_activity, activity.activity_timeline, activity.sort_chronological])
+def test_activity_is_not_shuffled_per_request(spark, small_dir, job):
+    plan = physical(job(spark, small_dir))
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "partitioning(request_id" in line]
+
+
+@pytest.mark.parametrize("job", [evidence.band_join, evidence.rank_candidates])
+def test_candidate_pairs_are_not_shuffled(spark, small_dir, job):
+    lines = physical(job(spark, small_dir)).split("\n")
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert not [line for line in lines[:join] if "Exchange" in line]
+
+
+def test_repeats_are_dropped_after_the_shuffle_only(spark):
+    lines = physical(distinct_rows(spark.range(9).selectExpr("id % 3 AS a", "id % 2 AS b"), "a")).split("\n")
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not [line for line in lines[shuffle:] if "Aggregate" in line]
