@@ -1,6 +1,9 @@
 """Whole audits over small hand-built tables: scope, activity, exports, caches."""
 
+import csv
+import gzip
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +174,19 @@ def test_requests_for_one_login_each_get_their_rows_in_order(spark):
     assert numbered == {(name, i + 1): url for name, urls in expected.items() for i, url in enumerate(urls)}
     counts = {r.request_id: r.activity_rows for r in bundle.AuditRun(t).counts().collect()}
     assert counts == {"all": 4, "late": 3}
+
+
+def test_export_for_a_login_with_many_requests_keeps_rows_and_order(spark):
+    names = [f"r{i}" for i in range(bundle.MANY_REQUESTS)]
+    relations = base_relations() | {
+        "pseudonyms": [(1, "ada@example.edu"), (2, "bob@example.edu")],
+        "requests": [(name, "ada@example.edu", "2025-09-01", "2025-09-05") for name in names]
+        + [("bob", "bob@example.edu", "2025-09-01", "2025-09-05")],
+        "web_logs": [log(utc(2025, 9, day, 12), user, url=f"/{day}") for day in (4, 1, 3, 2) for user in (1, 2)],
+    }
+    folder = work_dir(spark, "test_many_requests")
+    bundle.AuditRun(tables(spark, **relations)).write_activity(folder)
+    for name in [*names, "bob"]:
+        parts = sorted(Path(folder.removeprefix("file:"), f"request_id={name}").glob("*.csv.gz"))
+        lines = [row for part in parts for row in csv.DictReader(gzip.open(part, "rt"))]
+        assert [row["url"] for row in lines] == ["/1", "/2", "/3", "/4"]
