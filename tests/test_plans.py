@@ -45,6 +45,12 @@ def test_activity_is_not_shuffled_per_request(spark, small_dir, job):
     assert not [line for line in plan.split("\n") if "Exchange" in line and "partitioning(request_id" in line]
 
 
+def test_timeline_is_sorted_before_requests_repeat_its_rows(spark, small_dir):
+    lines = physical(activity.activity_timeline(spark, small_dir)).split("\n")
+    repeated = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert not [line for line in lines[:repeated] if "Sort" in line]
+
+
 @pytest.mark.parametrize("job", [evidence.band_join, evidence.rank_candidates])
 def test_candidate_pairs_are_not_shuffled(spark, small_dir, job):
     lines = physical(job(spark, small_dir)).split("\n")
