@@ -42,6 +42,8 @@ ROUNDS, STEP_TOKENS, RATE, SEED = 2, 8192, 0.15, 5
 DOCUMENTS_AT_ONCE = 500
 PIECE = 4096
 VOCABULARY = 1 << 16
+#: Exponentials of scores up to this size, and sums of them, stay within 32-bit floats.
+SAFE_SCORE = 60
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -52,8 +54,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
         names = ["doc_id", "ids", "token_counts"]
         for batch in batches:
             found = [encoder.encode(text.as_py()) for text in batch.column(1)]
-            for ids in found:
-                counts += np.bincount(np.frombuffer(ids, "<u2"), minlength=VOCABULARY)
+            for start in range(0, len(found), DOCUMENTS_AT_ONCE):
+                some = b"".join(found[start : start + DOCUMENTS_AT_ONCE])
+                counts += np.bincount(np.frombuffer(some, "<u2"), minlength=VOCABULARY)
             no_counts = pa.nulls(len(found), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), no_counts], names)
         yield pa.RecordBatch.from_arrays(
@@ -89,18 +92,24 @@ def joined(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return stream, places, owners
 
 
+def in_range(scores: np.ndarray) -> np.ndarray:
+    """``scores``, less the highest of each column where exponentials might leave the range of floats."""
+    highest = scores.max(axis=0)
+    if len(highest) and not np.abs(highest).max() <= SAFE_SCORE:
+        scores -= highest
+    return scores
+
+
 def log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log-chance of the chosen row in each column of ``scores``."""
-    scores -= scores.max(axis=0)
-    found = scores[chosen, np.arange(len(chosen))]
+    found = in_range(scores)[chosen, np.arange(len(chosen))]
     return found - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
 def chance_gap(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The chances of all rows, less one for the chosen row of each column."""
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=0)
+    np.exp(in_range(scores), out=scores)
+    scores *= 1 / scores.sum(axis=0)
     scores[chosen, np.arange(len(chosen))] -= 1
     return scores
 
@@ -155,9 +164,11 @@ class TokenNetwork:
         return result
 
     def _step(self, which: int, at, gradient: np.ndarray, rate: float) -> None:
-        squares = self.squares[which][at] + np.mean(gradient**2, axis=-1, keepdims=True)
+        squares = self.squares[which][at]
+        squares += np.einsum("...i,...i->...", gradient, gradient)[..., None] / np.float32(gradient.shape[-1])
         self.squares[which][at] = squares
-        self.values[which][at] -= rate * gradient / np.sqrt(squares)
+        gradient *= np.float32(rate) / np.sqrt(squares)
+        self.values[which][at] -= gradient
 
     def learn(self, stream: np.ndarray, places: np.ndarray, rate: float) -> None:
         """One gradient step towards the tokens at ``places``."""
@@ -177,7 +188,9 @@ class TokenNetwork:
             order = np.argsort(beside, kind="stable")
             beside = beside[order]
             starts = np.flatnonzero(np.concatenate(([True], beside[1:] != beside[:-1])))
-            self._step(0, (k, beside[starts]), np.add.reduceat(error.take(order, axis=0), starts), rate)
+            # complex numbers add two columns at a time
+            sums = np.add.reduceat(error.view(np.complex64).take(order, axis=0), starts).view(np.float32)
+            self._step(0, (k, beside[starts]), sums, rate)
 
     def weighted(self, seen: np.ndarray) -> np.ndarray:
         """All numbers in one row, times the tokens they were learnt from, and these weights."""
