@@ -3,7 +3,7 @@
 State lives in three append-only batch stores below one folder: submission
 keys, matching log rows, and per-batch best candidates. For a new batch,
 candidates are the best of all logs for the new keys, and the best of the new
-logs for all keys, found without listing pairs; the batch's best candidate per key is committed. The
+logs for the keys of other batches, found without listing pairs; the batch's best candidate per key is committed. The
 current match of a key is the best candidate over all batches, which is the
 same as matching everything at once because "best" is a minimum over a
 fixed order. Every stage of a batch commits atomically under the batch id, so
@@ -74,19 +74,20 @@ class IncrementalMatcher:
             batch_keys.select(F.col("submitted_at").alias("start_utc"), F.col("submitted_at").alias("end_utc")),
             pad_seconds=self.tolerance_s,
         )
-        older_logs = scope.bounded(all_logs.drop(BATCH_COLUMN), "log_time", span)
-        # every key against the new logs, restricted to the new logs' time span
+        near_logs = scope.bounded(all_logs.drop(BATCH_COLUMN), "log_time", span)
+        found = matching.best_candidates(batch_keys, near_logs, self.tolerance_s, self.strict_url)
+        winners = found.where("log_time is not null").withColumnRenamed("match_tier", "tier")
+        # the keys of other batches against the new logs, restricted to the new logs' time span
         log_span = scope.scope_bounds(
             batch_logs.select(F.col("log_time").alias("start_utc"), F.col("log_time").alias("end_utc")),
             pad_seconds=self.tolerance_s,
         )
-        touched_keys = scope.bounded(all_keys.drop(BATCH_COLUMN), "submitted_at", log_span).distinct()
-        found = [
-            matching.best_candidates(keys, logs, self.tolerance_s, self.strict_url)
-            for keys, logs in ((batch_keys, older_logs), (touched_keys, batch_logs))
-        ]
-        explained = found[0].unionByName(found[1]).where("log_time is not null")
-        winners = matching.top_candidate(explained.withColumnRenamed("match_tier", "tier"))
+        other_keys = all_keys.where(F.col(BATCH_COLUMN) != batch_id).drop(BATCH_COLUMN)
+        touched_keys = scope.bounded(other_keys, "submitted_at", log_span).distinct()
+        if not touched_keys.isEmpty():
+            improved = matching.best_candidates(touched_keys, batch_logs, self.tolerance_s, self.strict_url)
+            improved = improved.where("log_time is not null").withColumnRenamed("match_tier", "tier")
+            winners = matching.top_candidate(winners.unionByName(improved))
         self.best.commit(winners.select(*[f.name for f in BEST_SCHEMA.fields]), batch_id)
 
     def current(self) -> DataFrame:

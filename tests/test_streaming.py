@@ -139,3 +139,12 @@ def test_incremental_matching_lists_no_pairs(spark, monkeypatch):
     matcher.apply(0, matching.submission_keys(t.submissions), t.web_logs.where("http_method = 'GET'"))
     matcher.apply(1, matching.submission_keys(t.submissions).limit(0), t.web_logs.where("http_method = 'POST'"))
     assert [(r.match_tier, r.log_time) for r in matcher.current().collect()] == [(1, at(5))]
+
+
+def test_first_batch_is_matched_once(spark, monkeypatch):
+    calls, match_once = [], matching.best_candidates
+    monkeypatch.setattr(matching, "best_candidates", lambda *args: calls.append(args) or match_once(*args))
+    t = tables(spark, submissions=[submission(at(0))], web_logs=[log(at(1))])
+    matcher = IncrementalMatcher(spark, work_dir(spark, "test_once"))
+    matcher.apply(0, matching.submission_keys(t.submissions), t.web_logs)
+    assert len(calls) == 1 and matcher.current().first().log_time == at(1)
