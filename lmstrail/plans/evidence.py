@@ -92,7 +92,8 @@ def rank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's candidates numbered from best to worst evidence."""
     t, keys, _ = _keys_and_logs(spark, tables_dir)
     scored = matching.with_evidence(matching.band_join_all(keys, t.web_logs))
-    ranked = matching.rank_candidates(scored, [*KEY, "_bucket"])
+    # rows alike in these columns look the same in the result, so the other texts need not be shuffled
+    ranked = matching.rank_candidates(scored, [*KEY, "_bucket"], ["log_time", "remote_ip", "url"])
     return ranked.select(*KEY, "log_time", "url", "tier", "distance_us", F.col("rn").cast("int").alias("rn"))
 
 

@@ -58,6 +58,11 @@ def test_candidate_pairs_are_not_shuffled(spark, small_dir, job):
     assert not [line for line in lines[:join] if "Exchange" in line]
 
 
+def test_ranking_reads_no_log_texts_that_its_result_does_not_need(spark, small_dir):
+    plan = physical(evidence.rank_candidates(spark, small_dir))
+    assert "url" in plan and "user_agent" not in plan and "session_id" not in plan
+
+
 def test_repeats_are_dropped_after_the_shuffle_only(spark):
     lines = physical(distinct_rows(spark.range(9).selectExpr("id % 3 AS a", "id % 2 AS b"), "a")).split("\n")
     shuffle = next(i for i, line in enumerate(lines) if "Exchange" in line)
