@@ -110,6 +110,15 @@ def test_summary_documents_keep_every_text(spark):
     assert [r.text for r in back] == texts
 
 
+def test_summary_documents_are_compressed(spark):
+    lines = spark.range(1, 2001, numPartitions=1).selectExpr(
+        "'r' AS request_id", "CAST(id AS int) AS line_no", "1 AS level", "'IP Address Location: Albany, NY, US' AS text")
+    path = work_dir(spark, "test_compressed")
+    files.write_documents(lines, path)
+    assert sum(f.stat().st_size for f in Path(path.removeprefix("file:")).rglob("part-*")) < 2000 * 10
+    assert files.read_documents(spark, path).where("text = 'IP Address Location: Albany, NY, US'").count() == 2000
+
+
 def test_second_audit_uses_the_addresses_the_first_one_found(spark):
     relations = base_relations() | {"web_logs": [submit(at(0))], "submissions": [submission(at(0))]}
     cache = work_dir(spark, "test_cache")
