@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lmstrail.operators.lookups import distinct_rows
+from lmstrail.operators.numbering import number_rows
 from lmstrail.plans import activity, evidence, forensics, insights
 from lmstrail.sources.tables import LmsTables
 
@@ -67,3 +70,10 @@ def test_repeats_are_dropped_after_the_shuffle_only(spark):
     lines = physical(distinct_rows(spark.range(9).selectExpr("id % 3 AS a", "id % 2 AS b"), "a")).split("\n")
     shuffle = next(i for i, line in enumerate(lines) if "Exchange" in line)
     assert not [line for line in lines[shuffle:] if "Aggregate" in line]
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    rows = spark.range(20).selectExpr("nullif(id % 3, 0) AS g", "nullif(id, 7) AS at", "'text' || id AS text")
+    numbered = number_rows(rows, ["g"], F.floor(F.col("at") / 5), [F.col("at")])
+    assert len([line for line in physical(numbered).split("\n") if "Exchange" in line]) == 4  # rows, and three for totals
+    assert sorted(r.position for r in numbered.collect()) == sorted([*range(1, 8), *range(1, 8), *range(1, 7)])
