@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table
+from lmstrail.llm.corpus import few_rows, read_table
 from lmstrail.llm.tokens import text_encoder, tokenizer_path
 from lmstrail.session import materialize
 
@@ -58,7 +58,7 @@ def tokenize_pieces(
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = memoryview(encoder.encode(text.as_py()) + end)

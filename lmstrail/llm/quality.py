@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lmstrail.llm.corpus import read_table
+from lmstrail.llm.corpus import few_rows, read_table
 from lmstrail.session import materialize
 
 TREES = 12
@@ -75,7 +75,7 @@ def with_statistics(docs: DataFrame, row: Column, text_column: str = "text") ->
     passed through unchanged."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = np.array([text_statistics(text.as_py()) for text in batch.column(1)]).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T.copy())], ["row", *STATISTICS])
 

@@ -38,7 +38,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lmstrail.llm.corpus import read_table
+from lmstrail.llm.corpus import few_rows, read_table
 from lmstrail.operators.components import connected_components
 from lmstrail.session import materialize, materialize_small
 
@@ -132,7 +132,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), width)
@@ -178,7 +178,7 @@ def prefix_grams(texts: DataFrame, ranks: np.ndarray, similarity: Similarity) ->
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         bits = np.uint64(64 - BUCKET_BITS)
-        for batch in batches:
+        for batch in few_rows(batches):
             keys, places, sizes, sets = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [], []
             for text in batch.column(1):
                 grams = shingle_set(text.as_py(), similarity.width)
@@ -225,7 +225,7 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, simil
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(REMEMBERED_TEXTS)(lambda text: shingle_set(text, similarity.width))
-        for batch in batches:
+        for batch in few_rows(batches):
             linked = [
                 similarity.linked(shingles(a.as_py()), shingles(b.as_py()))
                 for a, b in zip(batch.column(2), batch.column(3))

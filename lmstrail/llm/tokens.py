@@ -4,7 +4,8 @@ The supported tokenizer files always cut a text before a space that starts a
 word, so a text is encoded word by word, and a worker encodes a word it still
 remembers only once. A new word of common letters, digits and punctuation is
 cut further where the tokenizers cut it too, and its pieces go straight to the
-tokenizer's model; any other word takes the tokenizer's full path.
+tokenizer's model; any other word takes the tokenizer's full path. The first
+piece of a word is remembered as the word that it is by itself.
 """
 
 from __future__ import annotations
@@ -51,9 +52,10 @@ class _Remembered(dict):
 class TextEncoder:
     """Encodes texts as little-endian ids of type ``dtype``.
 
-    ``remembered`` bounds the words, and the pieces of words, kept in memory;
-    frequent ones come early and stay. A text that contains a special token takes
-    the tokenizer's full path as a whole, since such a token also cuts the text.
+    ``remembered`` bounds the words kept in memory, and a tenth of it the pieces
+    from inside words; frequent ones come early and stay. A text that contains a
+    special token takes the tokenizer's full path as a whole, since such a token
+    also cuts the text.
     """
 
     def __init__(self, path: str, dtype: str = "<u4", remembered: int = 300_000):
@@ -68,7 +70,7 @@ class TextEncoder:
         self._id_bytes = [np.array(i, dtype).tobytes() for i in range(self._tokenizer.get_vocab_size())]
         self._lower = self._tokenizer.normalizer is not None
         self._cut = (PIECES_WITHOUT_SPACE if self._lower else PIECES_WITH_SPACE).findall
-        self._pieces = _Remembered(self._encode_piece, remembered)
+        self._pieces = _Remembered(self._encode_piece, remembered // 10)
         self._words = _Remembered(self._encode_word, remembered)
 
     def _full(self, text: str) -> bytes:
@@ -83,9 +85,17 @@ class TextEncoder:
         return b"".join([self._id_bytes[token.id] for token in self._tokenize(symbols)])
 
     def _encode_word(self, word: str) -> bytes:
-        if not COMMON_WORD.fullmatch(word):
+        letters_only = word.isascii() and word.isalpha()
+        if not letters_only and not COMMON_WORD.fullmatch(word):
             return self._full(" " + word)
-        return b"".join(map(self._pieces.__getitem__, self._cut(" " + (word.lower() if self._lower else word))))
+        if self._lower:
+            word = word.lower()
+        if letters_only:
+            return self._encode_piece(word if self._lower else " " + word)
+        first, *others = self._cut(" " + word)
+        if not others:
+            return self._encode_piece(first)
+        return self._words[first.lstrip(" ")] + b"".join(map(self._pieces.__getitem__, others))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for null or empty text."""
